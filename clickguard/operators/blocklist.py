@@ -31,6 +31,20 @@ def upsert(blocks: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def stamp(flagged: DataFrame, now_ms: F.Column | None = None) -> DataFrame:
+    """Block records ``ip, block_date`` for flagged rows, one per address.
+
+    ``now_ms`` defaults to the current time in epoch milliseconds.
+    """
+    now = now_ms if now_ms is not None else F.unix_millis(F.current_timestamp())
+    return flagged.select("ip").distinct().select("ip", now.cast("bigint").alias("block_date"))
+
+
+def delete_keys(blocks: DataFrame, keys: DataFrame) -> DataFrame:
+    """The list without the entries whose address is in ``keys``."""
+    return blocks.join(keys.select("ip"), "ip", "left_anti")
+
+
 def _expiry_cutoff(now_ms: int | F.Column, ttl_seconds: int) -> F.Column:
     now = now_ms if isinstance(now_ms, F.Column) else F.lit(now_ms)
     return now - F.lit(ttl_seconds * _MS)

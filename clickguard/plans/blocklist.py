@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickguard.functions.time import epoch_millis
 from clickguard.operators import blocklist as ops
 from clickguard.operators.events import detector_events
+from clickguard.operators.measures import ip_rule_flags
 from clickguard.sources import store
 from clickguard.sources.tables import block_list, block_updates, click_events, ip_labels
 
@@ -112,3 +113,28 @@ def traffic_from_blocked_ips(spark: SparkSession, data_dir: str, bucket_seconds:
         F.count(F.when(F.col("blocked"), 1)).alias("blocked_events"),
     )
     return per_ip.where(F.col("blocked_events") > 0)
+
+
+def blocklist_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored block list."""
+    return block_list(spark, data_dir)
+
+
+def blocklist_delete(
+    spark: SparkSession, data_dir: str, now_ms: int = DEFAULT_NOW_MS
+) -> DataFrame:
+    """The stored list with the expired keys deleted (an anti join on ``ip``)."""
+    blocks = block_list(spark, data_dir)
+    return ops.delete_keys(blocks, ops.expired(blocks, now_ms).select("ip"))
+
+
+def stamp_block_records(
+    spark: SparkSession, data_dir: str, now_ms: int = DEFAULT_NOW_MS
+) -> DataFrame:
+    """Addresses flagged by a tumbling rule, stamped as block records at ``now_ms``."""
+    events = detector_events(
+        click_events(spark, data_dir), ["ip", "unix_time", "category_id", "event", "timestamp"]
+    )
+    flags = ip_rule_flags(events)
+    flagged = flags.where(F.col("by_rate") | F.col("by_categories") | F.col("by_gap"))
+    return ops.stamp(flagged, F.lit(now_ms))
