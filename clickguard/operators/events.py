@@ -25,11 +25,16 @@ def keep_detector_types(df: DataFrame, types: Sequence[str] = DEFAULTS.event_typ
 def dedup_deliveries(df: DataFrame, key: str = "seq") -> DataFrame:
     """One row per ingest sequence number.
 
-    Copies of a delivery are identical, so any copy will do. The shuffle is
-    hashed on the sequence number, which is spread evenly whatever the
-    address skew.
+    Copies of a delivery are identical in every column, so removing
+    duplicate rows keeps exactly one row per sequence number. Rows are first
+    hashed on the sequence number, which spreads them evenly whatever the
+    address skew and brings copies together, and then de-duplicated inside
+    each partition: the grouping needs no second shuffle, and no map-side
+    hash table is built for keys that are nearly all unique. Grouping on all
+    columns keeps it a hash aggregate (a ``first()`` per column would force a
+    sort-based one).
     """
-    return df.dropDuplicates([key])
+    return df.repartition(key).distinct()
 
 
 def detector_events(
@@ -41,7 +46,9 @@ def detector_events(
 
     The type filter runs before the de-duplication (copies share their type),
     so it reaches the Parquet scan and shrinks the shuffle; only ``columns``
-    (plus ``seq``) are carried through it.
+    (plus ``seq``) are carried through it. Jobs that feed several rules from
+    one input pass the same ``columns`` to every branch, so Spark runs the
+    scan and the de-duplication once and reuses the exchange.
     """
     cols = list(dict.fromkeys(["seq", *columns]))
     return dedup_deliveries(keep_detector_types(click_events, types).select(*cols))

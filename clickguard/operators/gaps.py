@@ -27,12 +27,14 @@ from clickguard.config import DEFAULTS
 DEFAULT_GAP_BUCKET_SECONDS = 60
 
 
-def _click_key() -> F.Column:
-    """(unix_time, seq) of a click, null for other events; ordered like the events."""
-    return F.when(
-        F.col("event") == "click",
-        F.struct(F.col("unix_time").alias("t"), F.col("seq").alias("s")),
-    )
+def _click_time() -> F.Column:
+    """``unix_time`` of a click, null for other events.
+
+    Over rows ordered by (unix_time, seq), the largest click time so far is
+    the time of the latest click, so a plain numeric max (hash-aggregated,
+    code-generated) is enough.
+    """
+    return F.when(F.col("event") == "click", F.col("unix_time"))
 
 
 def click_view_gaps(
@@ -49,9 +51,11 @@ def click_view_gaps(
     when the scope already bounds the group (a slice or a window).
     """
     scope = list(scope)
-    timed = events.where(F.col("unix_time").isNotNull()).select(
-        "seq", "ip", *scope, "unix_time", "event"
-    )
+    # Rows with a null time are not filtered out up front: they sort first in
+    # their group and carry no click time, so they change no gap, and leaving
+    # the input untouched lets several rules share one scan and one
+    # de-duplication. Views without a time are dropped from the output.
+    timed = events.select("seq", "ip", *scope, "unix_time", "event")
     if bucket_seconds is None:
         group = ["ip", *scope]
         prepared = timed.withColumn("_carried", F.lit(False))
@@ -59,7 +63,7 @@ def click_view_gaps(
         b = F.col("unix_time") - F.pmod(F.col("unix_time"), F.lit(bucket_seconds))
         timed = timed.withColumn("_bucket", b)
         group = ["ip", *scope, "_bucket"]
-        latest_in_bucket = timed.groupBy(*group).agg(F.max(_click_key()).alias("_last"))
+        latest_in_bucket = timed.groupBy(*group).agg(F.max(_click_time()).alias("_last"))
         before = Window.partitionBy("ip", *scope).orderBy("_bucket").rowsBetween(
             Window.unboundedPreceding, -1
         )
@@ -67,10 +71,10 @@ def click_view_gaps(
             latest_in_bucket.select(*group, F.max("_last").over(before).alias("_c"))
             .where(F.col("_c").isNotNull())
             .select(
-                F.col("_c.s").alias("seq"),
+                F.lit(None).cast("bigint").alias("seq"),
                 "ip",
                 *scope,
-                F.col("_c.t").alias("unix_time"),
+                F.col("_c").alias("unix_time"),
                 F.lit("click").alias("event"),
                 "_bucket",
                 F.lit(True).alias("_carried"),
@@ -80,14 +84,15 @@ def click_view_gaps(
     running = Window.partitionBy(*group).orderBy("unix_time", "seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    with_click = prepared.withColumn("_click", F.max(_click_key()).over(running))
-    return with_click.where((F.col("event") == "view") & ~F.col("_carried")).select(
+    with_click = prepared.withColumn("_click", F.max(_click_time()).over(running))
+    views = (F.col("event") == "view") & F.col("unix_time").isNotNull() & ~F.col("_carried")
+    return with_click.where(views).select(
         "seq",
         "ip",
         *scope,
         "unix_time",
-        F.col("_click.t").alias("click_time"),
-        (F.col("unix_time") - F.col("_click.t")).alias("gap"),
+        F.col("_click").alias("click_time"),
+        (F.col("unix_time") - F.col("_click")).alias("gap"),
     )
 
 
