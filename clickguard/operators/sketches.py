@@ -3,9 +3,10 @@
 * Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``):
   partial sketches are merged map-side and across tasks. Small sets stay in
   the sketch's exact list/set mode, so counts up to a few hundred are exact.
-* Heavy hitters use the Misra-Gries frequent-items summary: every task keeps
-  at most ``2k`` counters for its rows, the summaries are summed per key, and
-  each estimate falls short of the true count by at most ``N / (k + 1)``.
+* Heavy hitters use the Misra-Gries frequent-items summary: every task
+  reduces its rows to at most ``k`` counters, the summaries are summed per
+  key, and each estimate falls short of the true count by at most
+  ``N / (k + 1)``.
 """
 
 from __future__ import annotations
@@ -32,12 +33,16 @@ def approx_distinct_with_null(col: Column | str, lg_k: int = DEFAULT_LG_K) -> Co
     return approx_distinct(c, lg_k) + F.max(c.isNull()).cast("bigint")
 
 
-def frequent_items(df: DataFrame, key: str, k: int) -> DataFrame:
+def frequent_items(df: DataFrame, key: str, k: int, exact_keys: int = 1_000_000) -> DataFrame:
     """Per-task Misra-Gries summaries of ``key``: ``key, n`` rows plus one
     ``(null, rows of the task)`` row per task.
 
     Summing ``n`` per key over all tasks gives estimates that undercount by
-    at most ``N / (k + 1)`` for N rows; the null key sums to N.
+    at most ``N / (k + 1)`` for N rows; the null key sums to N. A task counts
+    its keys exactly and reduces them to ``k`` counters at the end, so its
+    summary depends only on the rows it holds, not on their order, and a task
+    re-run after a lost executor returns the same summary. Only a task with
+    more than ``exact_keys`` distinct keys reduces early to bound its memory.
     """
 
     # The task-side code is self-contained (only pandas), so executors do not
@@ -57,9 +62,9 @@ def frequent_items(df: DataFrame, key: str, k: int) -> DataFrame:
             keys = batch[key].dropna()
             total += len(batch)
             counts = counts.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 2 * k:
+            if len(counts) > exact_keys:
                 counts = reduce(counts)
-        counts = reduce(counts)
+        counts = reduce(counts).sort_index()
         out = pd.DataFrame({key: counts.index.astype(object), "n": counts.values.astype("int64")})
         yield pd.concat(
             [out, pd.DataFrame({key: [None], "n": [total]})], ignore_index=True

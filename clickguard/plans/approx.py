@@ -51,10 +51,10 @@ def approx_heavy_hitter_ips(
     """Addresses sending at least ``share`` of all events, with estimated counts.
 
     One pass over the events: each task summarises its rows in at most
-    ``2 * counters`` Misra-Gries counters, so only small summaries are
-    shuffled. Estimates undercount by at most ``N / (counters + 1)``; an
-    address is reported when its estimate reaches ``0.75 * share * N``, which
-    keeps every address over ``share`` and none under half of it.
+    ``counters`` Misra-Gries counters, so only small summaries are shuffled.
+    Estimates undercount by at most ``N / (counters + 1)``; an address is
+    reported when its estimate reaches ``0.75 * share * N``,
+    which keeps every address over ``share`` and none under half of it.
     """
     events = _events(spark, data_dir, "ip")
     summary = frequent_items(events, "ip", counters).groupBy("ip").agg(F.sum("n").alias("events"))

@@ -171,7 +171,9 @@ def ip_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     windowed = events.withColumn(
         "w_us", bucket_start_us("timestamp", DEFAULTS.window_seconds)
     )
-    window_gaps = gap_ops.max_gaps(windowed, ["w_us"], bucket_seconds=None)
+    # A hot address can fill a 10-minute window, so gaps inside a window are
+    # still split by minute of client time.
+    window_gaps = gap_ops.max_gaps(windowed, ["w_us"])
     return measures.join(window_gaps, ["ip", "w_us"]).select(
         "ip",
         F.timestamp_micros("w_us").alias("window_start"),
