@@ -22,19 +22,17 @@ def keep_detector_types(df: DataFrame, types: Sequence[str] = DEFAULTS.event_typ
     return df.where(F.col("event").isin(*types) & F.col("ip").isNotNull())
 
 
-def dedup_deliveries(df: DataFrame, key: str = "seq") -> DataFrame:
+def dedup_deliveries(df: DataFrame) -> DataFrame:
     """One row per ingest sequence number.
 
     Copies of a delivery are identical in every column, so removing
-    duplicate rows keeps exactly one row per sequence number. Rows are first
-    hashed on the sequence number, which spreads them evenly whatever the
-    address skew and brings copies together, and then de-duplicated inside
-    each partition: the grouping needs no second shuffle, and no map-side
-    hash table is built for keys that are nearly all unique. Grouping on all
-    columns keeps it a hash aggregate (a ``first()`` per column would force a
-    sort-based one).
+    duplicate rows keeps exactly one row per sequence number. Grouping on
+    all columns keeps it a hash aggregate (a ``first()`` per column, as
+    de-duplicating on ``seq`` alone plans it, forces a sort-based one), and
+    its shuffle is hashed over the whole row, which includes the sequence
+    number, so it is spread evenly whatever the address skew.
     """
-    return df.repartition(key).distinct()
+    return df.distinct()
 
 
 def detector_events(

@@ -1,0 +1,31 @@
+"""Synthetic traffic: shape of the workload and end-to-end rule verdicts."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from clickguard.operators import rules
+from clickguard.sources.synthetic import synthetic_clickstream
+
+
+def test_workload_shape(spark):
+    df = synthetic_clickstream(spark, users=1000, bots=3, duration=600, freq=100)
+    per_ip = {r["ip"]: r["count"] for r in df.groupBy("ip").count().collect()}
+    assert sum(per_ip.values()) == 600 * 100 + 300 * 3
+    assert all(per_ip[f"172.20.0.{b}"] == 300 for b in range(3))
+    per_second = df.where(~F.col("is_bot")).groupBy("unix_time").agg(
+        F.count("*").alias("n"), F.count_distinct("ip").alias("d")).collect()
+    assert all(r["n"] == r["d"] == 100 for r in per_second)
+
+
+def test_same_arguments_same_rows(spark):
+    a = synthetic_clickstream(spark, users=50, bots=2, duration=60, freq=10, seed=3)
+    b = synthetic_clickstream(spark, users=50, bots=2, duration=60, freq=10, seed=3).repartition(5)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_tumbling_rules_flag_exactly_the_bots(spark):
+    df = synthetic_clickstream(spark, users=1000, bots=3, duration=600, freq=100)
+    bots = {f"172.20.0.{b}" for b in range(3)}
+    assert {r["ip"] for r in rules.request_rate(df, 200).collect()} == bots
+    assert {r["ip"] for r in rules.category_spread(df, 5).collect()} == bots
