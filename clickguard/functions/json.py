@@ -67,21 +67,41 @@ def _lenient_str_ok(v: Column) -> Column:
     return v.isNull() | ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
 
 
-def parse_event(text: Column) -> Column:
+def parse_event(text: Column, parsed: Column | None = None) -> Column:
     """Strict parse of a cleaned payload text.
 
     Returns ``struct<ok, unix_time, category_id, ip, event>``. ``ok`` is false
     for null or blank text and for text that is not exactly one JSON object;
-    the fields are then null.
+    the fields are then null. ``parsed`` may pass in :func:`parse_object` of
+    the same text computed in an earlier projection, so that the text is
+    parsed once (see :func:`with_event`).
     """
-    p = _parse(text, unquoted_names=False)
+    p = parsed if parsed is not None else _parse(text, unquoted_names=False)
     ok = text.isNotNull() & (text != "") & p.isNotNull() & p[_CORRUPT].isNull()
     fields = [F.when(ok, _strict_int(p[f])).alias(f) for f in _INT_FIELDS]
     fields += [F.when(ok, _strict_str(p[f])).alias(f) for f in _STR_FIELDS]
     return F.struct(ok.alias("ok"), *fields)
 
 
-def parse_event_lenient(text: Column) -> Column:
+def parse_object(text: Column, lenient: bool = False) -> Column:
+    """The raw parse: the four fields as VARIANT values plus the corrupt-record text."""
+    return _parse(text, unquoted_names=lenient)
+
+
+def with_event(df, text: str, out: str = "e", lenient: bool = False):
+    """Add column ``out`` with the parsed event of column ``text``.
+
+    The JSON text is parsed in its own projection and the fields are derived
+    from that result in the next, instead of repeating the parse inside each
+    field's expression.
+    """
+    raw = f"_{out}_raw"
+    staged = df.withColumn(raw, parse_object(F.col(text), lenient))
+    parse = parse_event_lenient if lenient else parse_event
+    return staged.withColumn(out, parse(F.col(text), F.col(raw))).drop(raw)
+
+
+def parse_event_lenient(text: Column, parsed: Column | None = None) -> Column:
     """Lenient parse of a cleaned payload text.
 
     Returns ``struct<ok, unix_time, category_id, ip, event>``. Missing or null
@@ -90,7 +110,7 @@ def parse_event_lenient(text: Column) -> Column:
     object or a field cannot be mapped (a fraction or word for a number, an
     object or array for a string).
     """
-    p = _parse(text, unquoted_names=True)
+    p = parsed if parsed is not None else _parse(text, unquoted_names=True)
     syntax_ok = text.isNotNull() & (text != "") & p.isNotNull() & p[_CORRUPT].isNull()
     ints = {f: _lenient_int_value(p[f]) for f in _INT_FIELDS}
     ok = syntax_ok

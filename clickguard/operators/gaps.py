@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULTS
+from clickguard.functions.time import bucket_start_us
 
 # Bucket length, in seconds of client time, for whole-history gaps.
 DEFAULT_GAP_BUCKET_SECONDS = 60
@@ -128,3 +129,21 @@ def gap_rule(
     return max_gaps(events, (), bucket_seconds).select(
         "ip", "max_gap", gap_verdict(F.col("max_gap"), max_gap_seconds).alias("flagged")
     )
+
+
+def slice_gap_rule(
+    events: DataFrame,
+    max_gap_seconds: int = DEFAULTS.max_gap_seconds,
+    slice_seconds: int = DEFAULTS.slide_seconds,
+) -> DataFrame:
+    """Gap rule within each (ip, arrival slice): ``ip, s_us, max_gap, flagged``.
+
+    ``events`` needs ``timestamp`` besides the gap columns; ``s_us`` is the
+    slice start in epoch microseconds. A slice bounds its group, so each is
+    ordered in one task.
+    """
+    sliced = events.withColumn("s_us", bucket_start_us("timestamp", slice_seconds))
+    return max_gaps(sliced, ["s_us"], bucket_seconds=None).select(
+        "ip", "s_us", "max_gap",
+        gap_verdict(F.col("max_gap"), max_gap_seconds).alias("flagged"),
+    )

@@ -102,12 +102,8 @@ def sliced_gaps(
     slice_seconds: int = DEFAULTS.slide_seconds,
 ) -> DataFrame:
     """Gap rule within each (ip, arrival slice): ``ip, slice_start, max_gap, flagged``."""
-    sliced = events.withColumn("s_us", bucket_start_us("timestamp", slice_seconds))
-    return gap_ops.max_gaps(sliced, ["s_us"], bucket_seconds=None).select(
-        "ip",
-        F.timestamp_micros("s_us").alias("slice_start"),
-        "max_gap",
-        gap_ops.gap_verdict(F.col("max_gap"), max_gap_seconds).alias("flagged"),
+    return gap_ops.slice_gap_rule(events, max_gap_seconds, slice_seconds).select(
+        "ip", F.timestamp_micros("s_us").alias("slice_start"), "max_gap", "flagged"
     )
 
 
