@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Defaults:
-    """Detection parameters. The values are those of the original service."""
+    """Detection parameters and their defaults."""
 
     # Event types the detectors look at, compared exactly.
     event_types: tuple[str, ...] = ("click", "view")

@@ -77,8 +77,10 @@ def test_detector_events_filter_types_exactly(spark):
     assert got == [1, 6]
 
 
-# The original service's ten-row test input; all rows share one arrival time.
-REFERENCE_FIXTURE = [
+# A ten-row sample: one address with a prompt click and view, and one whose
+# clicks and views alternate hours apart over eight categories. All rows share
+# one arrival time.
+TEN_ROWS = [
     (1540559093, 1000, "172.10.0.51", "click"),
     (1540559094, 1000, "172.10.0.51", "view"),
     (1540559095, 1001, "172.20.0.51", "click"),
@@ -93,33 +95,33 @@ REFERENCE_FIXTURE = [
 
 
 @pytest.fixture()
-def reference_events(spark):
+def ten_rows(spark):
     import datetime as dt
 
     arrival = dt.datetime(2018, 10, 26, 13, 0, 0, tzinfo=dt.timezone.utc)
-    rows = [(i, t, c, ip, e, arrival) for i, (t, c, ip, e) in enumerate(REFERENCE_FIXTURE)]
+    rows = [(i, t, c, ip, e, arrival) for i, (t, c, ip, e) in enumerate(TEN_ROWS)]
     return spark.createDataFrame(
         rows, "seq BIGINT, unix_time BIGINT, category_id BIGINT, ip STRING, event STRING, "
               "timestamp TIMESTAMP")
 
 
-def test_reference_fixture_rate(spark, reference_events):
-    rows = rules.request_rate(reference_events, 5).collect()
+def test_ten_rows_rate(spark, ten_rows):
+    rows = rules.request_rate(ten_rows, 5).collect()
     assert [(r["ip"], r["events"]) for r in rows] == [("172.20.0.51", 8)]
 
 
-def test_reference_fixture_categories(spark, reference_events):
-    rows = rules.category_spread(reference_events, 5).collect()
+def test_ten_rows_categories(spark, ten_rows):
+    rows = rules.category_spread(ten_rows, 5).collect()
     assert [(r["ip"], r["categories"]) for r in rows] == [("172.20.0.51", 8)]
 
 
-def test_reference_fixture_gap(spark, reference_events):
-    got = {r["ip"]: (r["max_gap"], r["flagged"]) for r in gap_rule(reference_events, 2500).collect()}
+def test_ten_rows_gap(spark, ten_rows):
+    got = {r["ip"]: (r["max_gap"], r["flagged"]) for r in gap_rule(ten_rows, 2500).collect()}
     assert got == {"172.10.0.51": (1, False), "172.20.0.51": (10000, True)}
 
 
-def test_reference_fixture_sliding(spark, reference_events):
-    rate = rules.request_rate(reference_events, 5, 600, 30).collect()
+def test_ten_rows_sliding(spark, ten_rows):
+    rate = rules.request_rate(ten_rows, 5, 600, 30).collect()
     assert {r["ip"] for r in rate} == {"172.20.0.51"} and len(rate) == 20
-    cats = rules.category_spread_sliding(reference_events, 5).collect()
+    cats = rules.category_spread_sliding(ten_rows, 5).collect()
     assert {r["ip"] for r in cats} == {"172.20.0.51"} and len(cats) == 20
