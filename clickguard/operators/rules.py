@@ -189,3 +189,32 @@ def category_spread_sliding_exact(
     return counts.where(F.col("categories") > limit).select(
         "ip", *_window_bounds("w_us", window_seconds), "categories"
     )
+
+
+def sliding_measures(
+    events: DataFrame,
+    window_seconds: int = DEFAULTS.window_seconds,
+    slide_seconds: int = DEFAULTS.slide_seconds,
+) -> DataFrame:
+    """Events and distinct (slice, category) pairs per sliding window.
+
+    Returns ``ip, w_us, events, pairs``. One aggregation per (ip, slice,
+    category) feeds both measures (its row count per slice is the number of
+    distinct categories, its sum the number of events), and the per-slice
+    totals are spread over the windows once.
+    """
+    _check_slide(window_seconds, slide_seconds)
+    per_category = events.groupBy(
+        "ip", bucket_start_us("timestamp", slide_seconds).alias("s_us"), "category_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    per_slice = per_category.groupBy("ip", "s_us").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("c")
+    )
+    return (
+        per_slice.select(
+            "ip", "n", "c",
+            F.explode(sliding_starts_us(F.col("s_us"), window_seconds, slide_seconds)).alias("w_us"),
+        )
+        .groupBy("ip", "w_us")
+        .agg(F.sum("n").alias("events"), F.sum("c").alias("pairs"))
+    )

@@ -136,15 +136,17 @@ def detect_bots(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_bots_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses blocked by the sliding rules or the per-slice gap rule, and when first.
 
-    The three rules' offending windows and slices are unioned and reduced to
-    one row per address in a single aggregation.
+    The rate and pair counts of every window come from one aggregation; the
+    three rules' offending windows and slices are unioned and reduced to one
+    row per address in a single aggregation.
     """
     events = _events(spark, data_dir, "ip", "unix_time", "category_id", "event", "timestamp")
-    rate = rules.request_rate(
-        events, DEFAULTS.request_limit, DEFAULTS.window_seconds, DEFAULTS.slide_seconds
-    ).select("ip", F.lit("rate").alias("rule"), F.col("window_start").alias("start"))
-    categories = rules.category_spread_sliding(events).select(
-        "ip", F.lit("categories").alias("rule"), F.col("window_start").alias("start")
+    windows = rules.sliding_measures(events)
+    rate = windows.where(F.col("events") > DEFAULTS.request_limit).select(
+        "ip", F.lit("rate").alias("rule"), F.timestamp_micros("w_us").alias("start")
+    )
+    categories = windows.where(F.col("pairs") > DEFAULTS.category_limit).select(
+        "ip", F.lit("categories").alias("rule"), F.timestamp_micros("w_us").alias("start")
     )
     gap = (
         sliced_gaps(events)
