@@ -96,3 +96,24 @@ def test_result_does_not_depend_on_input_partitioning(spark, rows, parts):
     a = sorted(map(tuple, gap_rule(df).collect()), key=str)
     b = sorted(map(tuple, gap_rule(df.repartition(parts)).collect()), key=str)
     assert a == b
+
+
+def test_hot_address_split_by_minute_matches_whole_history(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up traffic: address "hot" sends a third of 30,000 events over six
+    # hours with gaps of up to several minutes; the rest is spread thinly.
+    ids = spark.range(30_000)
+    hot = F.col("id") % 3 == 0
+    df = ids.select(
+        F.col("id").alias("seq"),
+        (F.lit(1_704_067_200) + F.pmod(F.xxhash64("id"), F.lit(6 * 3600))).alias("unix_time"),
+        F.lit(1).cast("bigint").alias("category_id"),
+        F.when(hot, F.lit("hot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 997).cast("string"))).alias("ip"),
+        F.when(F.pmod(F.xxhash64("id", F.lit("e")), F.lit(5)) == 0, "click").otherwise("view").alias("event"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+    )
+    whole = {r["seq"]: r["gap"] for r in click_view_gaps(df, (), None).collect()}
+    split = {r["seq"]: r["gap"] for r in click_view_gaps(df, (), 60).collect()}
+    assert whole == split
+    assert max(g for g in whole.values() if g is not None) > 60
