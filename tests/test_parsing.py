@@ -152,3 +152,16 @@ def test_topic_start_positions(spark):
                                   {"edge-events": {0: 2}, "app-events": "latest"})
     got = sorted((r["topic"], r["partition"], r["offset"]) for r in picked.collect())
     assert got == [("edge-events", 0, 2), ("edge-events", 1, 0), ("edge-events", 1, 1), ("edge-events", 1, 2)]
+
+
+def test_lenient_records_mark_null_values(spark):
+    import datetime as dt
+
+    when = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(None, v, "edge-events", 0, i, when, 0) for i, v in
+            enumerate([None, b"  ", b'{ip:"a",event:"view"}', b"[1]"])]
+    recs = spark.createDataFrame(
+        rows, "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+              "timestamp TIMESTAMP, timestampType INT")
+    got = {r["offset"]: (r["ok"], r["ip"], r["unix_time"]) for r in topic.lenient_records(recs).collect()}
+    assert got == {0: (False, None, None), 2: (True, "a", 0), 3: (False, None, None)}
