@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULTS
-from clickguard.functions.time import as_millis
+from clickguard.functions.time import as_millis, epoch_millis
 
 _MS = 1000
 
@@ -119,6 +119,51 @@ def block_periods(
     ).drop("_episode")
 
 
+def blocked_traffic(
+    events: DataFrame,
+    updates: DataFrame,
+    bucket_seconds: int = 600,
+    ttl_seconds: int = DEFAULTS.block_seconds,
+) -> DataFrame:
+    """``ip, events, blocked_events`` for addresses with an event inside a block.
+
+    Block periods are merged per address first, so they do not overlap; an
+    event then lies in at most one period. The range condition is joined on
+    (ip, time bucket): each period is listed under every bucket it touches,
+    and a bucket of ``bucket_seconds`` (no longer than a block) meets at most
+    two periods of an address, so the join fans out by at most two. Keying on
+    the bucket also spreads a hot address over many tasks.
+    """
+    bucket_ms = bucket_seconds * _MS
+    periods = block_periods(updates, ttl_seconds)
+    listed = periods.select(
+        "ip",
+        "episode_start",
+        "episode_end",
+        F.explode(
+            F.sequence(
+                F.floor(F.col("episode_start") / bucket_ms),
+                F.floor((F.col("episode_end") - 1) / bucket_ms),
+            )
+        ).alias("b"),
+    )
+    stamped = events.select("ip", epoch_millis("timestamp").alias("t"))
+    stamped = stamped.withColumn("b", F.floor(F.col("t") / bucket_ms))
+    hits = stamped.join(
+        listed,
+        (stamped["ip"] == listed["ip"])
+        & (stamped["b"] == listed["b"])
+        & (stamped["t"] >= listed["episode_start"])
+        & (stamped["t"] < listed["episode_end"]),
+        "left",
+    ).select(stamped["ip"], listed["episode_start"].isNotNull().alias("blocked"))
+    per_ip = hits.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("blocked"), 1)).alias("blocked_events"),
+    )
+    return per_ip.where(F.col("blocked_events") > 0)
+
+
 def replay(
     blocks: DataFrame,
     updates: DataFrame,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.functions.time import epoch_millis
 from clickguard.operators import blocklist as ops
 from clickguard.operators.events import detector_events
 from clickguard.operators.measures import ip_rule_flags
@@ -74,45 +73,9 @@ def unblock_cleared_ips(
 
 
 def traffic_from_blocked_ips(spark: SparkSession, data_dir: str, bucket_seconds: int = 600) -> DataFrame:
-    """Events that arrived from an address while it stood blocked.
-
-    Block periods are merged per address first, so they do not overlap; an
-    event then lies in at most one period. The range condition is joined on
-    (ip, time bucket): each period is listed under every bucket it touches,
-    and a bucket of ``bucket_seconds`` (no longer than a block) meets at most
-    two periods of an address, so the join fans out by at most two. Keying on
-    the bucket also spreads a hot address over many tasks.
-    """
-    bucket_ms = bucket_seconds * 1000
-    periods = ops.block_periods(block_updates(spark, data_dir))
-    listed = periods.select(
-        "ip",
-        "episode_start",
-        "episode_end",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("episode_start") / bucket_ms),
-                F.floor((F.col("episode_end") - 1) / bucket_ms),
-            )
-        ).alias("b"),
-    )
-    events = detector_events(click_events(spark, data_dir), ["ip", "timestamp"]).select(
-        "ip", epoch_millis("timestamp").alias("t")
-    )
-    events = events.withColumn("b", F.floor(F.col("t") / bucket_ms))
-    hits = events.join(
-        listed,
-        (events["ip"] == listed["ip"])
-        & (events["b"] == listed["b"])
-        & (events["t"] >= listed["episode_start"])
-        & (events["t"] < listed["episode_end"]),
-        "left",
-    ).select(events["ip"], listed["episode_start"].isNotNull().alias("blocked"))
-    per_ip = hits.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("blocked"), 1)).alias("blocked_events"),
-    )
-    return per_ip.where(F.col("blocked_events") > 0)
+    """Events that arrived from an address while it stood blocked, per address."""
+    events = detector_events(click_events(spark, data_dir), ["ip", "timestamp"])
+    return ops.blocked_traffic(events, block_updates(spark, data_dir), bucket_seconds)
 
 
 def blocklist_scan(spark: SparkSession, data_dir: str) -> DataFrame:

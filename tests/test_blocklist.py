@@ -121,3 +121,21 @@ def test_store_keeps_the_newest_complete_version(spark, tmp_path):
     store.replace(spark.createDataFrame([("a", 1)], LIST), root)
     store.replace(spark.createDataFrame([("a", 2), ("b", 3)], LIST), root)
     assert sorted(map(tuple, store.read_current(spark, root, LIST).collect())) == [("a", 2), ("b", 3)]
+
+
+def test_blocked_traffic_at_period_and_bucket_edges(spark):
+    base = 1_772_409_600_000  # 2026-03-02 00:00 UTC in ms, a bucket boundary
+
+    def at(ms):
+        return dt.datetime.fromtimestamp((base + ms) / 1000, tz=dt.timezone.utc)
+
+    updates = spark.createDataFrame(
+        [(0, at(0), "a", base + 100_000), (1, at(0), "b", (base + 900_000) // 1000)],
+        "batch_id BIGINT, batch_time TIMESTAMP, ip STRING, block_date BIGINT")
+    events = spark.createDataFrame(
+        [("a", at(99_999)), ("a", at(100_000)), ("a", at(650_000)), ("a", at(699_999)),
+         ("a", at(700_000)), ("b", at(900_000)), ("b", at(1_499_999)), ("b", at(1_500_000)),
+         ("c", at(100_000))],
+        "ip STRING, timestamp TIMESTAMP")
+    got = {r["ip"]: (r["events"], r["blocked_events"]) for r in bl.blocked_traffic(events, updates).collect()}
+    assert got == {"a": (5, 3), "b": (3, 2)}
