@@ -130,3 +130,12 @@ def test_timelines_keep_every_event_in_order(spark, sf001):
     for r in rows:
         keys = [(-math.inf if e["unix_time"] is None else e["unix_time"], e["seq"]) for e in r["timeline"]]
         assert keys == sorted(keys)
+
+
+def test_sketched_categories_count_null_once(spark):
+    from clickguard.operators.sketches import approx_distinct_with_null
+    from tests.helpers import events
+
+    rows = [(i, i, c, "a", "view", i) for i, c in enumerate([1, 2, 2, None, None, 3])]
+    got = events(spark, rows).agg(approx_distinct_with_null("category_id").alias("n")).first()["n"]
+    assert got == 4
