@@ -139,3 +139,16 @@ def test_blocked_traffic_at_period_and_bucket_edges(spark):
         "ip STRING, timestamp TIMESTAMP")
     got = {r["ip"]: (r["events"], r["blocked_events"]) for r in bl.blocked_traffic(events, updates).collect()}
     assert got == {"a": (5, 3), "b": (3, 2)}
+
+
+def test_jobs_replace_the_stored_list(spark, sf001, tmp_path):
+    from clickguard.plans.blocklist import blocklist_upsert, unblock_cleared_ips
+
+    root = str(tmp_path / "blocks")
+    merged = blocklist_upsert(spark, sf001, output_root=root)
+    assert sorted(map(tuple, store.read_current(spark, root, LIST).collect()), key=str) == \
+        sorted(map(tuple, merged.collect()), key=str)
+    kept = blocklist_sweep(spark, sf001, output_root=root)
+    assert store.read_current(spark, root, LIST).count() == kept.count()
+    cleared = unblock_cleared_ips(spark, sf001, output_root=root)
+    assert store.read_current(spark, root, LIST).count() == cleared.count()
