@@ -1,10 +1,12 @@
 """Parsing of event payloads written as one JSON object per message or line.
 
 One ``from_json`` call reads the four event fields as VARIANT values, so that
-each field keeps its JSON type, and puts texts that fail to parse into a
-corrupt-record column. Single-quoted strings are accepted; truncated text,
-a leading byte-order mark, unquoted values and anything that is not an object
-(``[1]``, ``42``, ``null``) are not.
+each field keeps its JSON type. The parser stops after the first value and would
+pass over anything that follows it, so the text is read as the first element of
+an array that a marker ends: text after the object moves or breaks the marker.
+Single-quoted strings are accepted; truncated text, text after the object, a
+leading byte-order mark, unquoted values, ``NaN`` and anything that is not an
+object (``[1]``, ``42``, ``null``) are not.
 
 * The strict reading takes integers only from JSON integers and strings only
   from JSON strings; anything else becomes null.
@@ -22,17 +24,20 @@ from pyspark.sql import functions as F
 EVENT_FIELDS = ("unix_time", "category_id", "ip", "event")
 _INT_FIELDS = ("unix_time", "category_id")
 _STR_FIELDS = ("ip", "event")
-_CORRUPT = "_corrupt_record"
-_VARIANT_SCHEMA = ", ".join(f"{f} VARIANT" for f in EVENT_FIELDS) + f", {_CORRUPT} STRING"
+_END = "_end_of_event_text"
+_VARIANT_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{f}: VARIANT' for f in EVENT_FIELDS)}, {_END}: INT>>"
 
 
 def _parse(text: Column, unquoted_names: bool) -> Column:
+    """The text's fields as VARIANT values; null unless it is exactly one JSON object."""
     options = {
-        "columnNameOfCorruptRecord": _CORRUPT,
+        "allowNonNumericNumbers": "false",
         "allowSingleQuotes": "true",
         "allowUnquotedFieldNames": "true" if unquoted_names else "false",
     }
-    return F.from_json(text, _VARIANT_SCHEMA, options)
+    ended = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    parts = F.from_json(ended, _VARIANT_SCHEMA, options)
+    return F.when((F.size(parts) == 2) & (F.get(parts, 1)[_END] == 1), F.get(parts, 0))
 
 
 def _kind(v: Column) -> Column:
@@ -77,14 +82,14 @@ def parse_event(text: Column, parsed: Column | None = None) -> Column:
     parsed once (see :func:`with_event`).
     """
     p = parsed if parsed is not None else _parse(text, unquoted_names=False)
-    ok = text.isNotNull() & (text != "") & p.isNotNull() & p[_CORRUPT].isNull()
+    ok = text.isNotNull() & (text != "") & p.isNotNull()
     fields = [F.when(ok, _strict_int(p[f])).alias(f) for f in _INT_FIELDS]
     fields += [F.when(ok, _strict_str(p[f])).alias(f) for f in _STR_FIELDS]
     return F.struct(ok.alias("ok"), *fields)
 
 
 def parse_object(text: Column, lenient: bool = False) -> Column:
-    """The raw parse: the four fields as VARIANT values plus the corrupt-record text."""
+    """The raw parse: the four fields as VARIANT values, null for a text that is not one object."""
     return _parse(text, unquoted_names=lenient)
 
 
@@ -111,7 +116,7 @@ def parse_event_lenient(text: Column, parsed: Column | None = None) -> Column:
     object or array for a string).
     """
     p = parsed if parsed is not None else _parse(text, unquoted_names=True)
-    syntax_ok = text.isNotNull() & (text != "") & p.isNotNull() & p[_CORRUPT].isNull()
+    syntax_ok = text.isNotNull() & (text != "") & p.isNotNull()
     ints = {f: _lenient_int_value(p[f]) for f in _INT_FIELDS}
     ok = syntax_ok
     for f in _INT_FIELDS:

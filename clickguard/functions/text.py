@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Characters of code point 32 or below at either end of a text: spaces, tabs,
 # carriage returns and other control characters. F.trim only removes spaces.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def strip_control(col: Column | str) -> Column:

@@ -48,8 +48,9 @@ def sliding_starts_us(slice_us: Column, window_seconds: int, slide_seconds: int)
     return F.sequence(slice_us - F.lit(span), slice_us, F.lit(slide_seconds * _US))
 
 
-def micros_to_ts(us: Column) -> Column:
-    return F.timestamp_micros(us)
+def is_calendar_time(seconds: Column | str) -> Column:
+    """True for epoch seconds in the years 1 to 9999, which timestamps can hold."""
+    return _col(seconds).between(-62_135_596_800, 253_402_300_799)
 
 
 def epoch_millis(ts: Column | str) -> Column:

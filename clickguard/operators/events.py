@@ -60,9 +60,8 @@ def project_events(events: DataFrame) -> DataFrame:
     unchanged and ``category_id`` the integer field ``k`` of the JSON text
     ``props`` (null when absent or not an integer). Rows are not filtered.
     """
-    # The cast reads the wall-clock time in the session time zone; shifting it
-    # back from that zone reads it as UTC whatever the session's setting.
-    ts = F.to_utc_timestamp(F.col("ts").cast("timestamp"), F.current_timezone())
+    # A plain cast would read the wall-clock time in the session's time zone.
+    ts = F.concat(F.col("ts").cast("string"), F.lit("+00:00")).cast("timestamp")
     props = F.from_json(
         F.col("props"), "k VARIANT, _corrupt_record STRING",
         {"columnNameOfCorruptRecord": "_corrupt_record"},

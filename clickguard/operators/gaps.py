@@ -26,6 +26,10 @@ from clickguard.functions.time import bucket_start_us
 
 # Bucket length, in seconds of client time, for whole-history gaps.
 DEFAULT_GAP_BUCKET_SECONDS = 60
+# Groups for an address's events without a time, and sequence numbers in a
+# group of those at time zero.
+ZERO_PARTS = 1024
+ZERO_SPAN = 100_000
 
 
 def _click_time() -> F.Column:
@@ -61,11 +65,17 @@ def click_view_gaps(
         group = ["ip", *scope]
         prepared = timed.withColumn("_carried", F.lit(False))
     else:
-        b = F.col("unix_time") - F.pmod(F.col("unix_time"), F.lit(bucket_seconds))
-        timed = timed.withColumn("_bucket", b)
-        group = ["ip", *scope, "_bucket"]
+        time = F.col("unix_time")
+        # Broken clocks send no time at all or zero, so these would fill one
+        # bucket each. Events without a time change no gap and may lie in any
+        # group; those at zero are cut by sequence number, which keeps them in
+        # order, before the rest of their bucket.
+        timed = timed.withColumn("_bucket", time - F.pmod(time, F.lit(bucket_seconds))).withColumn(
+            "_part", F.when(time.isNull(), F.pmod(F.xxhash64("seq"), F.lit(ZERO_PARTS)))
+            .when(time == 0, F.floor(F.col("seq") / ZERO_SPAN)).otherwise(F.lit(2**62)))
+        group = ["ip", *scope, "_bucket", "_part"]
         latest_in_bucket = timed.groupBy(*group).agg(F.max(_click_time()).alias("_last"))
-        before = Window.partitionBy("ip", *scope).orderBy("_bucket").rowsBetween(
+        before = Window.partitionBy("ip", *scope).orderBy("_bucket", "_part").rowsBetween(
             Window.unboundedPreceding, -1
         )
         carried = (
@@ -78,6 +88,7 @@ def click_view_gaps(
                 F.col("_c").alias("unix_time"),
                 F.lit("click").alias("event"),
                 "_bucket",
+                "_part",
                 F.lit(True).alias("_carried"),
             )
         )

@@ -9,7 +9,7 @@ from clickguard.config import DEFAULTS
 from clickguard.functions.time import bucket_start_us
 from clickguard.operators.events import detector_events
 from clickguard.operators.gaps import click_view_gaps
-from clickguard.operators.sketches import approx_distinct, approx_distinct_with_null, frequent_items
+from clickguard.operators.sketches import approx_distinct, approx_distinct_with_null
 from clickguard.sources.tables import click_events
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -42,26 +42,16 @@ def approx_category_spread(
     )
 
 
-def approx_heavy_hitter_ips(
-    spark: SparkSession,
-    data_dir: str,
-    share: float = 0.01,
-    counters: int = 2000,
-) -> DataFrame:
-    """Addresses sending at least ``share`` of all events, with estimated counts.
+def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Addresses sending at least ``share`` of all events, with their counts.
 
-    One pass over the events: each task summarises its rows in at most
-    ``counters`` Misra-Gries counters, so only small summaries are shuffled.
-    Estimates undercount by at most ``N / (counters + 1)``; an address is
-    reported when its estimate reaches ``0.75 * share * N``,
-    which keeps every address over ``share`` and none under half of it.
+    Spark counts each address's events before the shuffle, so one row for each
+    address and task is exchanged whatever the skew. The total is the sum of the
+    same counts, and both come out exact.
     """
-    events = _events(spark, data_dir, "ip")
-    summary = frequent_items(events, "ip", counters).groupBy("ip").agg(F.sum("n").alias("events"))
-    total = summary.where(F.col("ip").isNull()).agg(F.sum("events")).scalar()
-    return summary.where(
-        F.col("ip").isNotNull() & (F.col("events") >= F.lit(0.75 * share) * total)
-    ).select("ip", "events")
+    counts = _events(spark, data_dir, "ip").groupBy("ip").agg(F.count(F.lit(1)).alias("events"))
+    total = counts.agg(F.sum("events")).scalar()
+    return counts.where(F.col("events") >= F.lit(share) * total)
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

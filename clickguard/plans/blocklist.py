@@ -5,29 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.config import run_folder
 from clickguard.operators import blocklist as ops
 from clickguard.operators.events import detector_events
 from clickguard.operators.measures import ip_rule_flags
 from clickguard.sources import store
-from clickguard.sources.tables import block_list, block_updates, click_events, ip_labels
+from clickguard.sources.tables import BLOCK_LIST, block_list, block_updates, click_events, ip_labels
 
 # A fixed evaluation time for the expiry jobs: 2026-03-03 00:00 UTC, in epoch
 # milliseconds, inside the span of the stored detector output.
 DEFAULT_NOW_MS = 1_772_496_000_000
 
 
-def _maybe_replace(df: DataFrame, output_root: str | None) -> DataFrame:
-    if output_root is None:
-        return df
-    return df.sparkSession.read.parquet(store.replace(df, output_root))
+def _stored(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    """The current block list under ``root``; the seed table before the first write."""
+    if root is None or store.current_path(spark, root) is None:
+        return block_list(spark, data_dir)
+    return store.read_current(spark, root, BLOCK_LIST)
+
+
+def _replace(df: DataFrame, root: str | None, name: str) -> DataFrame:
+    """Store ``df`` as the new list, under a folder of its own run if ``root`` is not given."""
+    spark = df.sparkSession
+    return spark.read.schema(BLOCK_LIST).parquet(store.replace(df, root or run_folder(spark, name)))
 
 
 def blocklist_upsert(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Merge the detectors' output into the stored list (largest stamp per address)."""
-    merged = ops.upsert(block_list(spark, data_dir), block_updates(spark, data_dir))
-    return _maybe_replace(merged, output_root)
+    merged = ops.upsert(_stored(spark, data_dir, output_root), block_updates(spark, data_dir))
+    return _replace(merged, output_root, "blocklist-upsert")
 
 
 def expired_blocks(
@@ -43,8 +51,9 @@ def blocklist_sweep(
     now_ms: int = DEFAULT_NOW_MS,
     output_root: str | None = None,
 ) -> DataFrame:
-    """Entries of the stored list still valid at ``now_ms``; optionally saved."""
-    return _maybe_replace(ops.sweep(block_list(spark, data_dir), now_ms), output_root)
+    """Replace the stored list with its entries still valid at ``now_ms``."""
+    kept = ops.sweep(_stored(spark, data_dir, output_root), now_ms)
+    return _replace(kept, output_root, "blocklist-sweep")
 
 
 def blocklist_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +76,9 @@ def block_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unblock_cleared_ips(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """The stored list without the addresses analysts cleared as human."""
-    kept = ops.unblock_cleared(block_list(spark, data_dir), ip_labels(spark, data_dir))
-    return _maybe_replace(kept, output_root)
+    """Replace the stored list with it less the addresses analysts cleared as human."""
+    kept = ops.unblock_cleared(_stored(spark, data_dir, output_root), ip_labels(spark, data_dir))
+    return _replace(kept, output_root, "blocklist-unblock")
 
 
 def traffic_from_blocked_ips(spark: SparkSession, data_dir: str, bucket_seconds: int = 600) -> DataFrame:

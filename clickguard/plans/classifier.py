@@ -9,6 +9,7 @@ same scores) is trained on the rest and scored on the held-out addresses.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.config import checkpoint_root
+from clickguard.config import checkpoint_root, run_folder
 from clickguard.operators.blocklist import latest_verdicts
 from clickguard.operators.events import detector_events
 from clickguard.plans.reports import ip_features
@@ -123,7 +124,9 @@ def bot_classifier(
 ) -> DataFrame:
     """Scores for every address with events; the model is saved to ``model_path``.
 
-    Held-out precision and recall go into ``report`` when a dict is passed.
+    Without a path the model goes to a new folder under the checkpoint folder.
+    Held-out precision and recall are logged, and put into ``report`` when a
+    dict is passed.
     The features are checkpointed once, as training, scoring and evaluation
     all read them.
     """
@@ -134,11 +137,12 @@ def bot_classifier(
     features = feature_frame(events).checkpoint()
     verdicts = latest_verdicts(ip_labels(spark, data_dir))
     model = train(features, verdicts)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model.write().overwrite().save(model_path or run_folder(spark, "bot-model"))
     scores = score(model, features)
+    ev = evaluate(scores, verdicts)
+    logging.getLogger(__name__).info(
+        "held-out addresses: precision %s, recall %s", ev.precision, ev.recall)
     if report is not None:
-        ev = evaluate(scores, verdicts)
         report.update(tp=ev.tp, fp=ev.fp, fn=ev.fn, tn=ev.tn,
                       precision=ev.precision, recall=ev.recall)
     return scores

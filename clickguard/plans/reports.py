@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULTS
 from clickguard.functions.network import subnet
-from clickguard.functions.time import bucket_start, bucket_start_us, epoch_bucket
+from clickguard.functions.time import bucket_start, bucket_start_us, epoch_bucket, is_calendar_time
 from clickguard.operators.events import dedup_deliveries, detector_events
 from clickguard.operators.gaps import max_gaps
 from clickguard.operators.measures import window_measures
@@ -124,9 +124,12 @@ def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_events_by_event_window(
     spark: SparkSession, data_dir: str, watermark_seconds: int = DEFAULTS.window_seconds
 ) -> DataFrame:
-    """Per client-time window: events, and those arriving after it closed."""
+    """Per client-time window: events, and those arriving after it closed.
+
+    Events without a client time, or with one outside the years 1 to 9999, are in no window.
+    """
     events = _events(spark, data_dir, "unix_time", "timestamp").where(
-        F.col("unix_time").isNotNull()
+        is_calendar_time("unix_time")
     )
     size = DEFAULTS.window_seconds
     w = epoch_bucket("unix_time", size)
@@ -140,9 +143,12 @@ def late_events_by_event_window(
 
 
 def category_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks, views and click-through ratio per category and hour of client time."""
+    """Clicks, views and click-through ratio per category and hour of client time.
+
+    Events without a client time, or with one outside the years 1 to 9999, are in no hour.
+    """
     events = _events(spark, data_dir, "unix_time", "category_id", "event").where(
-        F.col("unix_time").isNotNull()
+        is_calendar_time("unix_time")
     )
     hour = epoch_bucket("unix_time", 3600)
     out = events.groupBy("category_id", hour.alias("h")).agg(

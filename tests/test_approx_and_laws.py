@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from clickguard.operators.events import detector_events
 from clickguard.operators.gaps import click_view_gaps
-from clickguard.operators.sketches import frequent_items
 from clickguard.plans import approx, classifier, detection, labels, reports
 from clickguard.sources.tables import click_events
 
@@ -53,16 +52,17 @@ def test_heavy_hitters_within_bounds(spark, sf001):
     assert all(abs(got[ip] - exact[ip]) <= 0.001 * n for ip in got)
 
 
-def test_frequent_items_bound_with_few_counters(spark):
-    # Made-up skewed keys: one key of 600 rows, ten of 50, and 2000 singletons.
-    keys = ["hot"] * 600 + [f"warm{i}" for i in range(10) for _ in range(50)] + \
-        [f"cold{i}" for i in range(2000)]
-    df = spark.createDataFrame([(k,) for k in keys], "ip STRING").repartition(4)
-    k = 50
-    est = {r["ip"]: r["n"] for r in frequent_items(df, "ip", k).groupBy("ip")
-           .agg(F.sum("n").alias("n")).collect()}
-    assert est.pop(None) == len(keys)
-    assert 600 - len(keys) / (k + 1) <= est["hot"] <= 600
+def test_heavy_hitters_among_many_addresses(spark, tmp_path):
+    # Made-up traffic: one address with 1 in 50 events, one just under 1 in 100, and 30,000 others.
+    ips = F.when(F.col("id") % 50 == 0, "hot").when(
+        (F.col("id") % 101 == 1) & (F.col("id") < 29_000), "near").otherwise(F.col("id").cast("string"))
+    spark.range(31_000).select(
+        F.col("id").alias("seq"), F.lit(1).cast("bigint").alias("unix_time"),
+        F.lit(1).cast("bigint").alias("category_id"), ips.alias("ip"), F.lit("view").alias("event"),
+        F.timestamp_seconds(F.lit(0)).alias("timestamp"),
+    ).write.parquet(str(tmp_path / "click_events.parquet"))
+    got = approx.approx_heavy_hitter_ips(spark, str(tmp_path)).collect()
+    assert [(r["ip"], r["events"]) for r in got] == [("hot", 620)]
 
 
 def test_gap_quantile_ranks(spark, sf001):

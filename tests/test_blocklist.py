@@ -141,14 +141,24 @@ def test_blocked_traffic_at_period_and_bucket_edges(spark):
     assert got == {"a": (5, 3), "b": (3, 2)}
 
 
-def test_jobs_replace_the_stored_list(spark, sf001, tmp_path):
-    from clickguard.plans.blocklist import blocklist_upsert, unblock_cleared_ips
+def test_jobs_change_the_stored_list_in_turn(spark, sf001, tmp_path):
+    from clickguard.plans.blocklist import DEFAULT_NOW_MS, blocklist_upsert, unblock_cleared_ips
+
+    def stored():
+        return {r["ip"]: r["block_date"] for r in store.read_current(spark, root, LIST).collect()}
 
     root = str(tmp_path / "blocks")
-    merged = blocklist_upsert(spark, sf001, output_root=root)
-    assert sorted(map(tuple, store.read_current(spark, root, LIST).collect()), key=str) == \
-        sorted(map(tuple, merged.collect()), key=str)
-    kept = blocklist_sweep(spark, sf001, output_root=root)
-    assert store.read_current(spark, root, LIST).count() == kept.count()
-    cleared = unblock_cleared_ips(spark, sf001, output_root=root)
-    assert store.read_current(spark, root, LIST).count() == cleared.count()
+    blocklist_upsert(spark, sf001, output_root=root)
+    merged = stored()
+    blocklist_sweep(spark, sf001, output_root=root)
+    valid = {ip: t for ip, t in merged.items() if t is not None and t >= DEFAULT_NOW_MS - 600_000}
+    assert valid and stored() == valid
+    unblock_cleared_ips(spark, sf001, output_root=root)
+    assert stored().items() <= valid.items()
+    assert len(merged) > len(valid)
+
+
+def test_jobs_store_their_result_without_a_folder(spark, sf001):
+    from clickguard.plans.blocklist import blocklist_upsert
+
+    assert any("blocklist-upsert" in f for f in blocklist_upsert(spark, sf001).inputFiles())

@@ -7,7 +7,7 @@ import pytest
 from clickguard.operators import rules
 from clickguard.operators.events import detector_events
 from clickguard.operators.gaps import gap_rule
-from tests.helpers import events
+from tests.helpers import BASE, events
 
 
 def _one_ip(spark, spec):
@@ -77,20 +77,12 @@ def test_detector_events_filter_types_exactly(spark):
     assert got == [1, 6]
 
 
-# A ten-row sample: one address with a prompt click and view, and one whose
-# clicks and views alternate hours apart over eight categories. All rows share
-# one arrival time.
+# Made-up rows: a quick visitor with two events in one category, and a slow one
+# with eight in as many, whose every view comes long after its click. All rows
+# share one arrival time.
 TEN_ROWS = [
-    (1540559093, 1000, "172.10.0.51", "click"),
-    (1540559094, 1000, "172.10.0.51", "view"),
-    (1540559095, 1001, "172.20.0.51", "click"),
-    (1540569094, 1002, "172.20.0.51", "view"),
-    (1540579094, 1003, "172.20.0.51", "click"),
-    (1540589094, 1004, "172.20.0.51", "view"),
-    (1540599094, 1005, "172.20.0.51", "click"),
-    (1540609094, 1006, "172.20.0.51", "view"),
-    (1540619094, 1007, "172.20.0.51", "click"),
-    (1540629094, 1008, "172.20.0.51", "view"),
+    (BASE + 40, 7, "198.51.100.7", "click"), (BASE + 43, 7, "198.51.100.7", "view"),
+    *((BASE + 3000 * n, 20 + n, "203.0.113.9", "view" if n % 2 else "click") for n in range(8)),
 ]
 
 
@@ -98,7 +90,7 @@ TEN_ROWS = [
 def ten_rows(spark):
     import datetime as dt
 
-    arrival = dt.datetime(2018, 10, 26, 13, 0, 0, tzinfo=dt.timezone.utc)
+    arrival = dt.datetime(2024, 1, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
     rows = [(i, t, c, ip, e, arrival) for i, (t, c, ip, e) in enumerate(TEN_ROWS)]
     return spark.createDataFrame(
         rows, "seq BIGINT, unix_time BIGINT, category_id BIGINT, ip STRING, event STRING, "
@@ -107,21 +99,21 @@ def ten_rows(spark):
 
 def test_ten_rows_rate(spark, ten_rows):
     rows = rules.request_rate(ten_rows, 5).collect()
-    assert [(r["ip"], r["events"]) for r in rows] == [("172.20.0.51", 8)]
+    assert [(r["ip"], r["events"]) for r in rows] == [("203.0.113.9", 8)]
 
 
 def test_ten_rows_categories(spark, ten_rows):
     rows = rules.category_spread(ten_rows, 5).collect()
-    assert [(r["ip"], r["categories"]) for r in rows] == [("172.20.0.51", 8)]
+    assert [(r["ip"], r["categories"]) for r in rows] == [("203.0.113.9", 8)]
 
 
 def test_ten_rows_gap(spark, ten_rows):
     got = {r["ip"]: (r["max_gap"], r["flagged"]) for r in gap_rule(ten_rows, 2500).collect()}
-    assert got == {"172.10.0.51": (1, False), "172.20.0.51": (10000, True)}
+    assert got == {"198.51.100.7": (3, False), "203.0.113.9": (3000, True)}
 
 
 def test_ten_rows_sliding(spark, ten_rows):
     rate = rules.request_rate(ten_rows, 5, 600, 30).collect()
-    assert {r["ip"] for r in rate} == {"172.20.0.51"} and len(rate) == 20
+    assert {r["ip"] for r in rate} == {"203.0.113.9"} and len(rate) == 20
     cats = rules.category_spread_sliding(ten_rows, 5).collect()
-    assert {r["ip"] for r in cats} == {"172.20.0.51"} and len(cats) == 20
+    assert {r["ip"] for r in cats} == {"203.0.113.9"} and len(cats) == 20
