@@ -123,11 +123,13 @@ def compare(left: np.ndarray, right: np.ndarray, same: bool, radius: int) -> Ite
 
     ``same`` says that both are one tile, of which each pair is compared once.
     """
+    # numpy counts the bits of a signed number's absolute value, so compare unsigned ones.
+    plain_left, plain_right = left.view(np.uint64), right.view(np.uint64)
     labels = np.arange(len(left) + (0 if same else len(right)))
     offset = 0 if same else len(left)
     strip = max(1, 65536 // max(len(right), 1))
     for at in range(0, len(left), strip):
-        differ = np.bitwise_count(left[at:at + strip, None] ^ right[None, :])
+        differ = np.bitwise_count(plain_left[at:at + strip, None] ^ plain_right[None, :])
         near = differ <= radius
         for i in np.flatnonzero(near.any(axis=1)):
             js = np.flatnonzero(near[i])
