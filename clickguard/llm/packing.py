@@ -32,7 +32,7 @@ END_ID = 2
 BLOCK = 1 << 20
 STEP = 1 << 17
 #: Words whose ids a task remembers.
-MEMO = 600_000
+MEMO = 1_200_000
 
 
 class Piece(NamedTuple):
@@ -109,9 +109,11 @@ def step_groups(lengths: list[int], step: int = STEP) -> list[int]:
 class WordIds:
     """Token ids of texts, looked up word by word.
 
-    The tokenizer drops white space and never joins words across it, so each
-    distinct word is tokenised once and texts are put together from their
-    words' ids.
+    For tokenizers that drop white space and never join words across it: each
+    distinct word is tokenised once, and texts are put together from their words'
+    ids. New words are normalised and split into pieces many at a time, and each
+    distinct piece is merged once, which takes about half as long as encoding
+    every word by itself.
     """
 
     def __init__(self, definition: str):
@@ -120,6 +122,7 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -127,13 +130,36 @@ class WordIds:
         known = self.known
         if len(known) > MEMO:
             known.clear()
+            self.pieces.clear()
         new = [w for w in set().union(*split) if w not in known]
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+        single = [w for w in new if len(w.split()) == 1]
+        for at in range(0, len(single), 4096):
+            self._learn(single[at:at + 4096])
+        for word in new:
+            if word not in known:
+                found = self.tokenizer.encode(word, add_special_tokens=False)
                 known[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join([known[w] for w in words]) for words in split]
 
+    def _learn(self, words: list[str]) -> None:
+        """Tokenise words without white space, joined by spaces; leaves them out if that splits one."""
+        joined = self.tokenizer.normalizer.normalize_str(" ".join(words))
+        normal = joined.split(" ")
+        if len(normal) != len(words):
+            return
+        pieces, model = self.pieces, self.tokenizer.model
+        ids, at, end = [b""] * len(words), 0, len(normal[0])
+        for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(joined):
+            while start >= end:
+                at += 1
+                end += 1 + len(normal[at])
+            found = pieces.get(piece)
+            if found is None:
+                found = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
+                pieces[piece] = found
+            ids[at] += found
+        self.known.update(zip(words, ids))
+
 
 @lru_cache(maxsize=2)
 def word_ids(definition: str) -> WordIds:
