@@ -218,3 +218,26 @@ def sliding_measures(
         .groupBy("ip", "w_us")
         .agg(F.sum("n").alias("events"), F.sum("c").alias("pairs"))
     )
+
+
+def trailing_measures(
+    events: DataFrame,
+    window_seconds: int = DEFAULTS.window_seconds,
+    slide_seconds: int = DEFAULTS.slide_seconds,
+) -> DataFrame:
+    """Like :func:`sliding_measures`, only for windows whose last slice has events.
+
+    These suffice to tell whether a count exceeds a limit in any window, and in
+    which first: moving a window back to its last slice with events loses none.
+    Slices are summed in order of time within an address, which has a bounded
+    number of them, and no slice is copied into its windows.
+    """
+    _check_slide(window_seconds, slide_seconds)
+    slice_us = bucket_start_us("timestamp", slide_seconds).alias("s_us")
+    slices = events.groupBy("ip", slice_us, "category_id").agg(F.count(F.lit(1)).alias("n")).groupBy(
+        "ip", "s_us").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("c"))
+    reach = (window_seconds - slide_seconds) * _US
+    trailing = Window.partitionBy("ip").orderBy("s_us").rangeBetween(-reach, 0)
+    return slices.select(
+        "ip", (F.col("s_us") - reach).alias("w_us"),
+        F.sum("n").over(trailing).alias("events"), F.sum("c").over(trailing).alias("pairs"))

@@ -136,30 +136,21 @@ def detect_bots(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_bots_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses blocked by the sliding rules or the per-slice gap rule, and when first.
 
-    The rate and pair counts of every window come from one aggregation; the
-    three rules' offending windows and slices are unioned and reduced to one
-    row per address in a single aggregation.
+    The rate and category rules share one pass over each address's slices, and
+    all offending windows and slices are reduced to one row per address.
     """
     events = _events(spark, data_dir, "ip", "unix_time", "category_id", "event", "timestamp")
-    windows = rules.sliding_measures(events)
-    rate = windows.where(F.col("events") > DEFAULTS.request_limit).select(
-        "ip", F.lit("rate").alias("rule"), F.timestamp_micros("w_us").alias("start")
-    )
-    categories = windows.where(F.col("pairs") > DEFAULTS.category_limit).select(
-        "ip", F.lit("categories").alias("rule"), F.timestamp_micros("w_us").alias("start")
-    )
-    gap = (
-        sliced_gaps(events)
-        .where("flagged")
-        .select("ip", F.lit("gap").alias("rule"), F.col("slice_start").alias("start"))
-    )
-    fired = rate.unionByName(categories).unionByName(gap)
-    return fired.groupBy("ip").agg(
-        F.max(F.col("rule") == "rate").alias("by_rate"),
-        F.max(F.col("rule") == "categories").alias("by_categories"),
-        F.max(F.col("rule") == "gap").alias("by_gap"),
-        F.min("start").alias("first_flag"),
-    )
+    by_rate = F.col("events") > DEFAULTS.request_limit
+    by_categories = F.col("pairs") > DEFAULTS.category_limit
+    windows = rules.trailing_measures(events).where(by_rate | by_categories).select(
+        "ip", by_rate.alias("by_rate"), by_categories.alias("by_categories"),
+        F.lit(False).alias("by_gap"), F.timestamp_micros("w_us").alias("start"))
+    gaps = sliced_gaps(events).where("flagged").select(
+        "ip", F.lit(False).alias("by_rate"), F.lit(False).alias("by_categories"),
+        F.lit(True).alias("by_gap"), F.col("slice_start").alias("start"))
+    return windows.unionByName(gaps).groupBy("ip").agg(
+        *(F.max(c).alias(c) for c in ("by_rate", "by_categories", "by_gap")),
+        F.min("start").alias("first_flag"))
 
 
 def ip_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,15 @@ def test_block_lengths(spark, sf001, events):
                 stopped[bot, seconds] += sum(any(e <= us < e + seconds * 10**6 for e in ends) for us, _ in rows)
     assert {tuple(r) for r in behaviour.block_lifetime_tradeoff(spark, sf001).collect()} == {
         (s, total[True], stopped[True, s], total[False], stopped[False, s]) for s in behaviour.LIFETIMES}
+
+
+def test_sliding_detector(spark, sf001, events):
+    from clickguard.plans.detection import detect_bots_sliding
+
+    got = {r["ip"]: r for r in detect_bots_sliding(spark, sf001).collect()}
+    for ip, rows in events.items():
+        starts = windows_of(rows, 30)
+        found = got.get(ip)
+        assert bool(starts) == bool(found and (found["by_rate"] or found["by_categories"]))
+        if starts and not found["by_gap"]:
+            assert found["first_flag"].timestamp() == min(starts)
