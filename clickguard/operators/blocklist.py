@@ -164,131 +164,81 @@ def blocked_traffic(
     return per_ip.where(F.col("blocked_events") > 0)
 
 
+# Batches in a block of the expiry lookup.
+_BLOCK = 1024
+_NEVER = 2**62
+
+
 def replay(
     blocks: DataFrame,
     updates: DataFrame,
     ttl_seconds: int = DEFAULTS.block_seconds,
     batch_seconds: int = DEFAULTS.slide_seconds,
-    hour_ms: int = 3_600_000,
 ) -> DataFrame:
     """Replay micro-batches against the list: upsert, then sweep, batch by batch.
 
-    Returns ``batch_id, inserted, renewed, expired, entries`` per batch.
-
-    Sequential semantics without a sequential loop. Per address, order its
-    appearances (the stored entry first, then one row per batch with the
-    batch's largest stamp) and take the running maximum ``R`` of the stamps.
-    An entry present after appearance j is swept before appearance j+1 iff
-    ``R_j < end(previous batch of j+1) - ttl``, and once present it expires at
-    the first batch b at or after j with ``end(b) - ttl > R_j``. Using the
-    running maximum over all earlier appearances instead of the current
-    period's maximum is exact: every stamp of an earlier period is already
-    below each later sweep's cutoff. What remains is an as-of lookup
-    (first batch whose end passes a value) done as an equi-join on hour
-    buckets of the small table of batches.
+    Returns ``batch_id, inserted, renewed, expired, entries`` per batch, in
+    order of ``batch_id``; a batch may end before one with a lower id.
+
+    Sequential semantics without a sequential loop. Each stamp by itself would
+    keep its address on the list until the first sweep whose cutoff passes it. An
+    address is on the list as long as any of its stamps would keep it there, so
+    its periods are the union of those spans, and a running maximum finds them.
     """
     ttl = ttl_seconds * _MS
-    end_ms = F.unix_millis("batch_time") + F.lit(batch_seconds * _MS)
     # One row per micro-batch; its size follows the time span, not the traffic.
-    batches = updates.groupBy("batch_id").agg(F.max(end_ms).alias("end_ms"))
-    in_order = Window.orderBy("batch_id")
-    batches = batches.withColumn("prev_end", F.lag("end_ms").over(in_order))
-
-    appear = updates.groupBy("ip", "batch_id").agg(F.max("block_date").alias("m"))
-    appear = appear.join(batches.select("batch_id", "end_ms", "prev_end"), "batch_id")
-    initial = blocks.select(
-        "ip",
-        F.lit(None).cast("bigint").alias("batch_id"),
-        F.col("block_date").alias("m"),
-        F.lit(None).cast("bigint").alias("end_ms"),
-        F.lit(None).cast("bigint").alias("prev_end"),
-    )
-    rows = appear.select("ip", "batch_id", "m", "end_ms", "prev_end").unionByName(initial)
-    per_ip = Window.partitionBy("ip").orderBy(F.col("batch_id").asc_nulls_first())
-    running = F.max("m").over(per_ip.rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("R", running).withColumn("prev_R", F.lag("R").over(per_ip)).withColumn(
-        "has_prev", F.lag(F.lit(True)).over(per_ip)
-    )
-    # Swept before this appearance: a sweep since the previous one passed its stamp.
-    swept_before = F.col("prev_end").isNotNull() & (
-        F.col("prev_R").isNull() | (F.col("prev_R") < F.col("prev_end") - ttl)
-    )
-    rows = rows.withColumn(
-        "inserted", F.col("has_prev").isNull() | swept_before
-    ).withColumn("next_inserted", F.lead("inserted").over(per_ip))
-    # The last appearance of each period: find the batch where it expires.
-    ends = rows.where(F.col("next_inserted").isNull() | F.col("next_inserted")).select(
-        "ip",
-        F.coalesce(F.col("batch_id"), F.lit(-1)).alias("q_batch"),
-        F.greatest(
-            F.coalesce(F.col("R") + ttl, F.lit(-(2**62))),
-            F.coalesce(F.col("end_ms") - 1, F.lit(-(2**62))),
-        ).alias("k"),
-    )
-    expiry = _first_batch_after(ends, batches.select("batch_id", "end_ms"), hour_ms)
-
-    counts = (
-        rows.where(F.col("batch_id").isNotNull())
-        .groupBy("batch_id")
-        .agg(
-            F.count(F.when(F.col("inserted"), 1)).alias("inserted"),
-            F.count(F.when(~F.col("inserted"), 1)).alias("renewed"),
-        )
-    )
-    gone = expiry.where(F.col("x").isNotNull()).groupBy(F.col("x").alias("batch_id")).agg(
-        F.count(F.lit(1)).alias("expired")
-    )
-    per_batch = (
-        batches.select("batch_id")
-        .join(counts, "batch_id", "left")
-        .join(gone, "batch_id", "left")
-        .na.fill(0, ["inserted", "renewed", "expired"])
-    )
-    start_size = blocks.agg(F.count(F.lit(1))).scalar()
-    change = F.sum(F.col("inserted") - F.col("expired")).over(
-        in_order.rowsBetween(Window.unboundedPreceding, 0)
-    )
+    batches = updates.groupBy("batch_id").agg(
+        (F.max(F.unix_millis("batch_time")) + batch_seconds * _MS).alias("end_ms"))
+    batches = batches.select("batch_id", "end_ms", (F.row_number().over(Window.orderBy("batch_id")) - 1).alias("at"))
+
+    stamps = updates.groupBy("ip", "batch_id").agg(F.max("block_date").alias("stamp")).join(
+        batches.select("batch_id", "at"), "batch_id").select("ip", "at", "stamp")
+    start = blocks.groupBy("ip").agg(F.max("block_date").alias("stamp")).select("ip", F.lit(-1).alias("at"), "stamp")
+    spans = _first_sweep_past(stamps.unionByName(start), batches, ttl)
+
+    per_ip = Window.partitionBy("ip").orderBy("at")
+    kept_until = F.max("gone").over(per_ip.rowsBetween(Window.unboundedPreceding, 0))
+    rows = spans.withColumn("until", kept_until).withColumn(
+        "inserted", F.coalesce(F.lag("until").over(per_ip), F.lit(-2)) < F.col("at")
+    ).withColumn("ends", F.coalesce(F.lead("inserted").over(per_ip), F.lit(True)))
+    changes = rows.where("at >= 0").select(
+        "at", F.col("inserted").cast("int").alias("inserted"), (~F.col("inserted")).cast("int").alias("renewed"),
+        F.lit(0).alias("expired"),
+    ).union(rows.where(F.col("ends") & (F.col("until") < _NEVER)).select(
+        "until", F.lit(0), F.lit(0), F.lit(1)))
+    counts = changes.groupBy("at").agg(*(F.sum(c).alias(c) for c in ("inserted", "renewed", "expired")))
+    per_batch = batches.join(counts, "at", "left").na.fill(0, ["inserted", "renewed", "expired"])
+    size = F.sum(F.col("inserted") - F.col("expired")).over(
+        Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
     return per_batch.select(
-        "batch_id", "inserted", "renewed", "expired", (start_size + change).alias("entries")
-    )
+        "batch_id", "inserted", "renewed", "expired",
+        (blocks.agg(F.count_distinct(F.struct("ip"))).scalar() + size).alias("entries"))
 
 
-def _first_batch_after(queries: DataFrame, batches: DataFrame, bucket_ms: int) -> DataFrame:
-    """For each query value ``k``: the first batch whose ``end_ms`` exceeds it.
+def _first_sweep_past(stamps: DataFrame, batches: DataFrame, ttl_ms: int) -> DataFrame:
+    """``ip, at, gone``: the first batch from ``at`` on whose sweep removes the stamp.
 
-    ``queries`` has ``ip, q_batch, k``; returns ``ip, q_batch, x`` with ``x``
-    null when no batch ends after ``k``. ``end_ms`` grows with ``batch_id``.
-    Batches are bucketed by ``end_ms``; a query looks in its own bucket and,
-    failing that, takes the first batch of the next non-empty bucket from a
-    lookup keyed by bucket, so both lookups are equi-joins.
+    Batches lie in blocks. A stamp looks in its own block and else in the next
+    one that has a late enough end, so each lookup joins one row.
     """
-    keyed = batches.select(
-        F.col("batch_id").alias("g_id"),
-        F.col("end_ms").alias("g_end"),
-        F.floor(F.col("end_ms") / F.lit(bucket_ms)).alias("qh"),
-    )
-    first_in = keyed.groupBy("qh").agg(F.min("g_id").alias("first_id"))
-    lowest = first_in.agg(F.min("qh")).scalar()
-    prev_h = F.lag("qh").over(Window.orderBy("qh"))
-    # Each bucket from the previous non-empty one (inclusive) up to this one
-    # (exclusive) is followed by this bucket's first batch.
-    following = first_in.withColumn("prev_h", prev_h).select(
-        F.explode(
-            F.sequence(F.coalesce(F.col("prev_h"), F.col("qh") - 1), F.col("qh") - 1)
-        ).alias("qh"),
-        "first_id",
-    )
-    q = queries.select(
-        "ip", "q_batch", "k",
-        F.greatest(F.floor(F.col("k") / F.lit(bucket_ms)), lowest - 1).alias("qh"),
-    )
-    same = (
-        q.join(keyed, "qh")
-        .where(F.col("g_end") > F.col("k"))
-        .groupBy("ip", "q_batch")
-        .agg(F.min("g_id").alias("x_same"))
-    )
-    nxt = q.join(following, "qh", "left").select("ip", "q_batch", "first_id")
-    return nxt.join(same, ["ip", "q_batch"], "left").select(
-        "ip", "q_batch", F.coalesce("x_same", "first_id").alias("x")
-    )
+    blocks = batches.groupBy(F.floor(F.col("at") / _BLOCK).alias("block")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("at", "end_ms"))), lambda b: b["end_ms"]).alias("ends"))
+    # About a thousand numbers for a year of batches.
+    found = blocks.orderBy("block").select(F.array_max("ends").alias("top")).collect()
+    tops = F.lit([row["top"] for row in found]).cast("array<bigint>")
+
+    def first_late(ends: F.Column, start: F.Column) -> F.Column:
+        """Position of the first end after ``start`` that passes the stamp, null if none does."""
+        late = F.transform(F.slice(ends, start + 1, F.size(ends)), lambda end: end > F.col("stamp") + ttl_ms)
+        return F.nullif(F.array_position(late, True), F.lit(0)) - 1 + start
+
+    start = F.greatest("at", F.lit(0))
+    own = stamps.withColumn("block", F.floor(start / _BLOCK)).join(blocks, "block").select(
+        "ip", "at", "stamp", "block",
+        F.when(F.col("stamp").isNull(), start).otherwise(
+            F.col("block") * _BLOCK + first_late(F.col("ends"), (start % _BLOCK).cast("int"))).alias("found"))
+    later = own.withColumn("next", F.when(
+        F.col("found").isNull(), first_late(tops, (F.col("block") + 1).cast("int"))))
+    ends = blocks.select(F.col("block").alias("next"), "ends")
+    return later.join(ends, "next", "left").select("ip", "at", F.coalesce(
+        "found", F.col("next") * _BLOCK + first_late(F.col("ends"), F.lit(0)), F.lit(_NEVER)).alias("gone"))

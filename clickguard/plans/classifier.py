@@ -10,6 +10,7 @@ same scores) is trained on the rest and scored on the held-out addresses.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -81,13 +82,14 @@ class Evaluation:
         return self.tp / (self.tp + self.fn) if self.tp + self.fn else None
 
 
-def train(features: DataFrame, verdicts: DataFrame, seed: int = 7) -> PipelineModel:
+def train(features: DataFrame, verdicts: DataFrame, seed: int = 7,
+          columns: Sequence[str] = FEATURES) -> PipelineModel:
     """Fit the model on labelled addresses outside the hold-out."""
     labelled = features.join(verdicts, "ip").where(~holdout(F.col("ip")))
     train_rows = labelled.select("*", F.col("is_bot").cast("double").alias("label"))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+            VectorAssembler(inputCols=list(columns), outputCol="features"),
             GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
                           seed=seed),
         ]

@@ -22,6 +22,8 @@ LOG_LINES = "file_name STRING, modified_at TIMESTAMP, line_no BIGINT, line STRIN
 BLOCK_LIST = "ip STRING, block_date BIGINT"
 BLOCK_UPDATES = "batch_id BIGINT, batch_time TIMESTAMP, ip STRING, block_date BIGINT"
 IP_LABELS = "ip STRING, is_bot BOOLEAN, source STRING, labeled_at TIMESTAMP"
+RELAY_EVENTS = f"fetch_id BIGINT, {CLICK_EVENTS}"
+RELAY_LABELS = "ip STRING, is_bot BOOLEAN"
 SHARED_EVENTS = (
     "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, "
     "value DOUBLE, props STRING"
@@ -34,6 +36,8 @@ SCHEMAS = {
     "block_list": BLOCK_LIST,
     "block_updates": BLOCK_UPDATES,
     "ip_labels": IP_LABELS,
+    "relay_events": RELAY_EVENTS,
+    "relay_labels": RELAY_LABELS,
     "events": SHARED_EVENTS,
 }
 
@@ -67,5 +71,13 @@ def ip_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ip_labels")
 
 
+def relay_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "relay_events")
+
+
+def relay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "relay_labels")
+
+
 def shared_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "events")

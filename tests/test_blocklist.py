@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -115,6 +116,39 @@ def test_replay_small_case(spark):
     pd.testing.assert_frame_equal(got.astype("int64"), want.astype("int64"))
 
 
+def test_replay_with_batch_ends_out_of_order(spark):
+    rng = random.Random(5)
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    start = int(t0.timestamp() * 1000)
+    ups = []
+    for batch in range(3000):
+        late = rng.choice([0, 0, 0, 0, -900, 1500])
+        at = t0 + dt.timedelta(seconds=30 * batch + late)
+        for _ in range(rng.randrange(1, 4)):
+            stamp = rng.choice([None, start + 30_000 * batch + rng.randrange(-1_500_000, 1_500_000)])
+            ups.append((batch, at, f"ip{rng.randrange(40)}", stamp))
+    # One entry that only a far later batch removes, and one that stays.
+    ups += [(3, t0, "far", start + 70_000_000), (3, t0, "stays", start + 10**12)]
+    updates = spark.createDataFrame(ups, "batch_id BIGINT, batch_time TIMESTAMP, ip STRING, block_date BIGINT")
+    blocks = spark.createDataFrame([("ip1", start), ("ip2", None), ("other", start + 10**6)], LIST)
+    got = bl.replay(blocks, updates).toPandas().sort_values("batch_id").reset_index(drop=True)
+    hand = pd.DataFrame(ups, columns=["batch_id", "batch_time", "ip", "block_date"])
+    hand["batch_time"] = pd.to_datetime(hand["batch_time"]).astype("datetime64[ns, UTC]")
+    hand["block_date"] = hand["block_date"].astype("Int64")
+    pd.testing.assert_frame_equal(got.astype("int64"), _replay_by_hand(
+        pd.DataFrame([tuple(r) for r in blocks.collect()], columns=["ip", "block_date"]), hand).astype("int64"))
+
+
+def test_a_writer_removes_its_own_old_versions_only(spark, tmp_path):
+    root = str(tmp_path / "blocks")
+    store.replace(spark.createDataFrame([("first", 0)], LIST), root)
+    writer = store.Writer(root)
+    for n in range(4):
+        writer.replace(spark.createDataFrame([("a", n)], LIST))
+    assert sorted(os.listdir(root)) == ["version=000000001", "version=000000004", "version=000000005"]
+    assert store.read_current(spark, root, LIST).first()["block_date"] == 3
+
+
 def test_store_keeps_the_newest_complete_version(spark, tmp_path):
     root = str(tmp_path / "blocks")
     assert store.read_current(spark, root, LIST).count() == 0
