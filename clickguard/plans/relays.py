@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULTS, run_folder
-from clickguard.functions.time import bucket_start
 from clickguard.operators.events import keep_detector_types
 from clickguard.plans import classifier
 from clickguard.sources import store
@@ -25,7 +24,7 @@ from clickguard.sources.tables import relay_events, relay_labels
 #: Sequence numbers in one folder of the numbers seen so far.
 SEQ_SPAN = 1_000_000
 HOURLY = ("category_id BIGINT, clicks BIGINT, views BIGINT, addresses BIGINT, last_fetch BIGINT, "
-          "hour_start TIMESTAMP")
+          "hour BIGINT")
 
 
 def hourly_traffic_table(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -46,7 +45,8 @@ def hourly_traffic_table(spark: SparkSession, data_dir: str, root: str | None =
         take_in(deliveries.where(F.col("fetch_id").between(first, last)), root, first)
         progress.replace(spark.createDataFrame([(last,)], "fetch_id BIGINT"))
     return _stored(spark, f"{root}/hours", HOURLY).select(
-        "hour_start", "category_id", "clicks", "views", "addresses", "last_fetch")
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        "category_id", "clicks", "views", "addresses", "last_fetch")
 
 
 def take_in(deliveries: DataFrame, root: str, first_fetch: int) -> None:
@@ -68,22 +68,24 @@ def take_in(deliveries: DataFrame, root: str, first_fetch: int) -> None:
     fresh = store.step(firsts.join(seen, "seq", "left_anti"), "new-events")
     _put(fresh.select("seq", "span", "fetch_id"), f"{root}/seen", "span", "fetch_id")
     events = fresh.where(F.col("event").isin(*DEFAULTS.event_types)).select(
-        "category_id", "ip", "event", bucket_start("timestamp", 3600).alias("hour_start"), "fetch_id")
-    _put(events, f"{root}/events", "hour_start", "fetch_id")
+        "category_id", "ip", "event",
+        # Hours since the epoch: names of folders then do not depend on the session's time zone.
+        F.floor(F.unix_seconds("timestamp") / 3600).alias("hour"), "fetch_id")
+    _put(events, f"{root}/events", "hour", "fetch_id")
 
-    hours = [r[0] for r in events.select(F.col("hour_start").cast("string")).distinct().collect()]
+    hours = [r[0] for r in events.select("hour").distinct().collect()]
     last_fetch = deliveries.agg(F.max("fetch_id")).first()[0]
     touched = _stored(spark, f"{root}/events", (
-        "category_id BIGINT, ip STRING, event STRING, hour_start TIMESTAMP, fetch_id BIGINT")).where(
-        F.col("hour_start").isin([F.lit(h).cast("timestamp") for h in hours]) & (F.col("fetch_id") <= last_fetch))
+        "category_id BIGINT, ip STRING, event STRING, hour BIGINT, fetch_id BIGINT")).where(
+        F.col("hour").isin(hours) & (F.col("fetch_id") <= last_fetch))
     # By address first, so that a busy category is counted by many tasks.
-    by_ip = touched.groupBy("hour_start", "category_id", "ip").agg(
+    by_ip = touched.groupBy("hour", "category_id", "ip").agg(
         F.count_if(F.col("event") == "click").alias("clicks"), F.count_if(F.col("event") == "view").alias("views"),
         F.max("fetch_id").alias("last_fetch"))
-    table = by_ip.groupBy("hour_start", "category_id").agg(
+    table = by_ip.groupBy("hour", "category_id").agg(
         F.sum("clicks").alias("clicks"), F.sum("views").alias("views"), F.count("ip").alias("addresses"),
         F.max("last_fetch").alias("last_fetch"))
-    _put(table, f"{root}/hours", "hour_start")
+    _put(table, f"{root}/hours", "hour")
 
 
 def _put(df: DataFrame, path: str, *by: str) -> None:
