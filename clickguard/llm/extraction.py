@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 
 from clickguard.llm.common import map_rows
 
-#: Elements that are never content, wherever they stand.
-NEVER = frozenset(
-    "head title script style noscript template nav footer aside form button select option textarea "
-    "iframe object svg canvas dialog menu".split())
+#: Elements whose text is not part of the page's text.
+HARD = frozenset(
+    "head title script style noscript template button select option textarea iframe object svg canvas".split())
+#: Elements that are not content, unless the page's article stands in them.
+NEVER = HARD | frozenset("nav footer aside form dialog menu".split())
 #: Elements that hold other blocks; all that may close a region.
 CONTAINERS = frozenset("html body div article main section header figure table ul ol dl blockquote".split())
 #: Other elements that begin and end a line.
@@ -32,35 +33,58 @@ BLOCKS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark a part as something other than the article.
-MARKS = frozenset(
-    "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie "
-    "cookies consent gdpr notice notices notification popup modal overlay sidebar menu nav navbar navigation "
-    "breadcrumb breadcrumbs footer masthead comment comments disqus reply replies respond share sharing social "
-    "related recommended newsletter subscribe subscription signup login widget toolbar pagination pager search "
-    "contentinfo complementary dialog alert skip".split())
+#: Classes, ids and roles of parts that are not the article, however much text they hold.
+OTHER_MARKS = frozenset(
+    "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies "
+    "consent gdpr popup modal breadcrumb breadcrumbs comment comments disqus reply replies respond share sharing "
+    "newsletter subscribe subscription signup login pagination pager skip".split())
+#: Those that layouts also give to parts with article text; such a part stays if it reads like content.
+LAYOUT_MARKS = frozenset(
+    "banner notice notices notification overlay sidebar menu nav navbar navigation footer masthead social related "
+    "recommended widget toolbar search contentinfo complementary dialog alert".split())
+MARKS = OTHER_MARKS | LAYOUT_MARKS
+#: Words that leave the meaning of a mark as it is, as in "comment-list" or "site-footer".
+FILLERS = frozenset("site main top bottom left right list area box block links post posts item items".split())
 #: Marks that only count outside an article.
 OUTER_MARKS = frozenset(["header", "topbar"])
 ARTICLES = frozenset(["article", "main"])
+#: How surely a part is not content; marks around each other add up.
+NONE, LAYOUT, OTHER, ALWAYS = 0, 1, 2, 1 << 30
 
 #: Characters given to the parser at a time.
 CHUNK = 1 << 16
 #: Lines over which ratios are smoothed, as a standard deviation.
 SMOOTHING = 1.0
+#: Characters in lines of high ratio from which a part with a layout mark reads like content.
+MUCH_TEXT = 200
 
-_MARK = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[a-z]+")
 
 
 class Line(NamedTuple):
-    """A block's text, its characters for each tag, and the part of the page it lies in."""
+    """A block's text, its characters for each tag, the part of the page it lies in, and its innermost mark."""
 
     text: str
     ratio: float
     part: int
-    skipped: bool
+    mark: int
     heading: bool
 
 
+def mark_words(value: str) -> set[str]:
+    """The marks among the names in a class, id or role.
+
+    A name is a mark as a whole only: "sidebar" is one, and so is "site-footer",
+    but "has-sidebar" and "related-work" say something else.
+    """
+    found = set()
+    for name in value.lower().split():
+        words = set(_WORD.findall(name)) - FILLERS
+        if words and words <= MARKS | OUTER_MARKS:
+            found |= words
+    return found
+
+
 class PageReader(HTMLParser):
     """Collects a page's lines and the tree of its containers while it is fed."""
 
@@ -68,33 +92,49 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.parents, self.names = [-1], ["page"]
-        # Open elements: name, part of the page, and whether it is skipped.
-        self.open: list[tuple[str, int, bool]] = [("page", 0, False)]
+        # Marked elements: the marked one around each, and how firm the mark is. The first stands for none.
+        self.around, self.firmness = [-1], [0]
+        # The innermost mark around each article, by name.
+        self.articles: list[tuple[str, int]] = []
+        # Open elements: name, part of the page, and innermost mark.
+        self.open: list[tuple[str, int, int]] = [("page", 0, 0)]
         self.held: list[str] = []
         self.tags = 1
 
     def end_line(self) -> None:
         text = " ".join("".join(self.held).split())
         if text:
-            name, part, skipped = self.open[-1]
-            self.lines.append(Line(text, len(text) / self.tags, part, skipped, name in HEADINGS))
+            name, part, mark = self.open[-1]
+            self.lines.append(Line(text, len(text) / self.tags, part, mark, name in HEADINGS))
         self.held, self.tags = [], 1
 
-    def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        inside = any(name in ARTICLES for name, _, _ in self.open)
+    def _firmness(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """How surely an element is not content: NONE, LAYOUT, OTHER or ALWAYS."""
+        if tag in HARD:
+            return ALWAYS
+        if not attrs and tag not in NEVER and tag != "header":
+            return NONE
+        names = {name for name, _, _ in self.open}
+        inside = not names.isdisjoint(ARTICLES)
+        if tag == "form":  # some sites put the whole page into one
+            return LAYOUT
         if tag in NEVER or tag == "header" and not inside:
-            return True
-        if tag in ("html", "body", *ARTICLES):
-            return False
+            return OTHER
+        if tag in ("html", "body", *ARTICLES) or "pre" in names:
+            return NONE
         found: set[str] = set()
         for name, value in attrs:
+            if name == "id" and (tag in HEADINGS or tag == "section" and inside):
+                continue  # an anchor made from the heading's words
             if name in ("class", "id", "role"):
-                found.update(_MARK.findall((value or "").lower()))
+                found |= mark_words(value or "")
             elif name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
+                return OTHER
             elif name == "style" and re.search(r"display\s*:\s*none", value or "", re.IGNORECASE):
-                return True
-        return bool(found & MARKS) or not inside and bool(found & OUTER_MARKS)
+                return OTHER
+        if found & OTHER_MARKS:
+            return OTHER
+        return LAYOUT if found & LAYOUT_MARKS or found and not inside else NONE
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -106,16 +146,22 @@ class PageReader(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        marked = self._marked(tag, attrs)
+        marked = self._firmness(tag, attrs)
         if marked or tag in CONTAINERS or tag in BLOCKS:
-            _, part, skipped = self.open[-1]
+            _, part, mark = self.open[-1]
             if tag in CONTAINERS:
                 self.parents.append(part)
                 self.names.append(tag)
                 part = len(self.parents) - 1
             if marked and tag not in NEVER and tag not in CONTAINERS and tag not in BLOCKS:
                 self.end_line()
-            self.open.append((tag, part, skipped or marked))
+            if marked:
+                self.around.append(mark)
+                self.firmness.append(marked)
+                mark = len(self.around) - 1
+            if tag in ARTICLES:
+                self.articles.append((tag, mark))
+            self.open.append((tag, part, mark))
 
     def _close_block(self, tag: str) -> None:
         """A new block ends an open one of its kind that lacks an end tag, and any paragraph."""
@@ -145,15 +191,50 @@ class PageReader(HTMLParser):
         self.held.append(data)
 
 
-def content_lines(lines: list[Line]) -> list[Line]:
-    """Unskipped lines whose smoothed text-to-tag ratio reaches the standard deviation of all."""
+def high_ratios(lines: list[Line]) -> list[bool]:
+    """Whether each line's text-to-tag ratio, its own or smoothed, reaches the standard deviation of all."""
     ratios = np.array([line.ratio for line in lines])
     reach = int(3 * SMOOTHING)
     bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
     padded = np.pad(ratios, reach, mode="edge")
     smooth = np.convolve(padded, bell / bell.sum(), "valid")
-    kept = [line for line, ratio in zip(lines, smooth) if not line.skipped and ratio >= ratios.std()]
-    return kept or [line for line in lines if not line.skipped]
+    return (np.maximum(ratios, smooth) >= ratios.std()).tolist()
+
+
+def skipped_marks(reader: PageReader, high: list[bool]) -> list[bool]:
+    """Whether the text in each marked element is left out.
+
+    No mark counts around a ``main``. Comments and teasers can be articles too, so
+    marks around an ``article`` only give way if no article has weaker ones. Other
+    parts with a layout mark stay if lines of high ratio make up most of a long text.
+    """
+    around, firmness = reader.around, reader.firmness
+    total = [NONE] * len(around)
+    for mark in range(1, len(around)):
+        total[mark] = firmness[mark] + total[around[mark]]
+    shown = [(name, mark) for name, mark in reader.articles if total[mark] < ALWAYS]
+    weakest = min((total[mark] for _, mark in shown), default=NONE)
+    lifted = [mark == 0 for mark in range(len(around))]
+    for name, mark in shown:
+        if name == "main" or total[mark] == weakest:
+            while not lifted[mark]:
+                lifted[mark] = True
+                mark = around[mark]
+    # Characters in lines of high ratio, and in all, without those of skipped parts inside.
+    much, full = [0] * len(around), [0] * len(around)
+    for line, is_high in zip(reader.lines, high):
+        much[line.mark] += len(line.text) * is_high
+        full[line.mark] += len(line.text)
+    for mark in range(len(around) - 1, 0, -1):
+        if firmness[mark] == LAYOUT and much[mark] >= max(MUCH_TEXT, full[mark] / 2):
+            lifted[mark] = True
+        if lifted[mark]:
+            much[around[mark]] += much[mark]
+            full[around[mark]] += full[mark]
+    skipped = [False] * len(around)
+    for mark in range(1, len(around)):
+        skipped[mark] = skipped[around[mark]] or not lifted[mark]
+    return skipped
 
 
 def main_text(html: str | None) -> str:
@@ -163,8 +244,14 @@ def main_text(html: str | None) -> str:
         reader.feed(html[at:at + CHUNK])
     reader.close()
     reader.end_line()
-    if not any(not line.skipped for line in reader.lines):
+    if not reader.lines:
+        return ""
+    high = high_ratios(reader.lines)
+    skipped = skipped_marks(reader, high)
+    lines = [line for line in reader.lines if not skipped[line.mark]]
+    if not lines:
         return ""
+    content = [line for line, is_high in zip(reader.lines, high) if is_high and not skipped[line.mark]]
 
     def around(part: int) -> list[int]:
         path = []
@@ -173,20 +260,19 @@ def main_text(html: str | None) -> str:
             part = reader.parents[part]
         return path[::-1]
 
-    paths = {part: around(part) for part in {line.part for line in reader.lines}}
+    paths = {part: around(part) for part in {line.part for line in lines}}
     shared = None
-    for line in content_lines(reader.lines):
+    for line in content or lines:
         path = paths[line.part]
         shared = path if shared is None else [a for a, b in zip(shared, path) if a == b]
     # An article is never split.
     region = next((part for part in shared if reader.names[part] in ARTICLES), shared[-1])
     # Titles often stand just outside the part that holds the text.
     while region and reader.names[region] not in ARTICLES and all(
-            line.heading for line in reader.lines if not line.skipped
-            and reader.parents[region] in paths[line.part] and region not in paths[line.part]):
+            line.heading for line in lines
+            if reader.parents[region] in paths[line.part] and region not in paths[line.part]):
         region = reader.parents[region]
-    return "\n".join(line.text for line in reader.lines
-                     if not line.skipped and region in paths[line.part])
+    return "\n".join(line.text for line in lines if region in paths[line.part])
 
 
 def extract(pages: DataFrame) -> DataFrame:
