@@ -3,9 +3,11 @@
 A streaming parser turns a page into lines, one for each block of text, and counts
 the tags in each. Lines with much text for their tags are likely content: the
 ratios are smoothed over neighbouring lines with a Gaussian and cut at their
-standard deviation. The page's content region is the smallest part of the page
-that holds all content lines, and its text is every line in it apart from parts
-that are marked as something else, such as menus, adverts or comments.
+standard deviation. The page's content region is its article or, without one, the
+smallest part of the page that holds all content lines. The main text is every line
+in it apart from parts that are marked as something else, such as menus, adverts or
+comments. Without an article, the parts around the region belong to the text too,
+unless they are lists of links.
 """
 
 from __future__ import annotations
@@ -62,13 +64,13 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class Line(NamedTuple):
-    """A block's text, its characters for each tag, the part of the page it lies in, and its innermost mark."""
+    """A block's text, its characters for each tag and in links, the part it lies in, and its innermost mark."""
 
     text: str
     ratio: float
+    linked: int
     part: int
     mark: int
-    heading: bool
 
 
 def mark_words(value: str) -> set[str]:
@@ -100,13 +102,15 @@ class PageReader(HTMLParser):
         self.open: list[tuple[str, int, int]] = [("page", 0, 0)]
         self.held: list[str] = []
         self.tags = 1
+        self.linked, self.in_link = 0, False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.held).split())
         if text:
             name, part, mark = self.open[-1]
-            self.lines.append(Line(text, len(text) / self.tags, part, mark, name in HEADINGS))
-        self.held, self.tags = [], 1
+            linked = 0 if name in HEADINGS else self.linked  # titles often link to their own page
+            self.lines.append(Line(text, len(text) / self.tags, linked, part, mark))
+        self.held, self.tags, self.linked = [], 1, 0
 
     def _firmness(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         """How surely an element is not content: NONE, LAYOUT, OTHER or ALWAYS."""
@@ -144,6 +148,8 @@ class PageReader(HTMLParser):
             if tag in BLOCKS:
                 self._close_block(tag)
         self.tags += 1
+        if tag == "a":
+            self.in_link = True
         if tag in VOID:
             return
         marked = self._firmness(tag, attrs)
@@ -177,6 +183,8 @@ class PageReader(HTMLParser):
         if tag in CONTAINERS or tag in NEVER or tag in BLOCKS:
             self.end_line()
         self.tags += 1
+        if tag == "a" or tag in CONTAINERS:  # a link that is never closed ends with what is around it
+            self.in_link = False
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name == tag:
@@ -189,6 +197,8 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.held.append(data)
+        if self.in_link:
+            self.linked += len(data.strip())
 
 
 def high_ratios(lines: list[Line]) -> list[bool]:
@@ -267,12 +277,14 @@ def main_text(html: str | None) -> str:
         shared = path if shared is None else [a for a, b in zip(shared, path) if a == b]
     # An article is never split.
     region = next((part for part in shared if reader.names[part] in ARTICLES), shared[-1])
-    # Titles often stand just outside the part that holds the text.
-    while region and reader.names[region] not in ARTICLES and all(
-            line.heading for line in lines
-            if reader.parents[region] in paths[line.part] and region not in paths[line.part]):
-        region = reader.parents[region]
-    return "\n".join(line.text for line in lines if region in paths[line.part])
+    kept = {part for part, path in paths.items() if region in path}
+    if reader.names[region] not in ARTICLES:
+        # Characters outside links less those in them.
+        plain = dict.fromkeys(paths, 0)
+        for line in lines:
+            plain[line.part] += len(line.text) - 2 * line.linked
+        kept.update(part for part, surplus in plain.items() if surplus > 0)
+    return "\n".join(line.text for line in lines if line.part in kept)
 
 
 def extract(pages: DataFrame) -> DataFrame:
