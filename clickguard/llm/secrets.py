@@ -30,6 +30,8 @@ CONTEXT = re.compile(
     r"""\b(?:pass(?:word|wd|code|phrase)?|pwd|pin|login|credentials?|secret|token|(?:api|access|auth|private)[ _-]?key|"""
     r"""passwort|kennwort|contraseña|clave|mot\x20de\x20passe)["']?\x20*(?:\x20(?:is|ist|es|est)\x20|[:=]|=>)\x20*["'`]?"""
     r"""([^\s"'`,;<>|]{6,})""", re.IGNORECASE)
+#: An assigned value as a whole: up to its closing quote, or else to a sign that ends values.
+VALUE = re.compile(r"""(?<=")[^\s"]+(?=")|(?<=')[^\s']+(?=')|[^\s"'`,;<>|]+""")
 #: The first letters of those words, to pass over texts without any.
 HINTS = ("pass", "pwd", "pin", "login", "credential", "secret", "token", "key", "kennwort",
          "contraseña", "clave")
@@ -115,13 +117,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, guesses)`` of every secret, by start and then kind.
 
     Spans are in code points, the end exclusive. Those of the patterns always
-    count, and their ``guesses`` only inform; a ``guess`` span is a value after a
-    credential word that no pattern's span touches and that takes at least
-    ``10 ** MIN_GUESSES`` guesses.
+    count, and their ``guesses`` only inform. A ``guess`` span is a value after a
+    credential word that no other span covers: one that takes at least
+    ``10 ** MIN_GUESSES`` guesses, or one that goes on where a pattern's span ends.
     """
     if not text:
         return []
-    found = []
+    found, longer = [], []
     for kind, (pattern, group, least) in PATTERNS.items():
         if kind == "access" and "AKIA" not in text:
             continue
@@ -129,11 +131,16 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
             value = match[group]
             if len(value) >= least:
                 found.append((kind, match.start(), match.end(), guess_cost(value)))
+                if kind == "assign" and (not longer or longer[-1][2] < match.end()):
+                    start, end = VALUE.match(text, match.start(group)).span()
+                    if end > match.end():
+                        longer.append(("guess", start, end, guess_cost(text[start:end])))
+    found += longer
     low = text.lower()
     if any(hint in low for hint in HINTS):
         for match in CONTEXT.finditer(text):
             start, end = match.span(1)
-            if (all(end <= s or e <= start for _, s, e, _ in found)
+            if (not any(s <= start and end <= e for _, s, e, _ in found)
                     and (cost := guess_cost(match[1])) >= MIN_GUESSES):
                 found.append(("guess", start, end, cost))
     order = [*PATTERNS, "guess"]
