@@ -4,18 +4,21 @@ Three patterns find assigned credentials, cloud access keys and long
 hexadecimal strings. Values that follow a credential word in any other way are
 split into the cheapest sequence of known words, dates, repeats, keyboard walks
 and brute-force spans; a value that would take many guesses is a secret too.
+The known words are those that people build passwords from and the frequent words
+of the documents themselves, so "password is required" holds no secret.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from clickguard.llm.common import map_rows
+from clickguard.llm.common import map_rows, with_text
 
 #: The patterns, by kind in the order of equal starts, with the group that is measured and its least length.
 PATTERNS = {
@@ -50,25 +53,71 @@ COMMON_WORDS = (
     "banana", "purple", "yellow", "silver", "golden", "diamond", "soccer", "hockey", "killer",
     "hunter", "ranger", "mustang", "ferrari", "starwars", "pokemon", "matrix", "ninja", "magic",
     "lucky", "happy", "black", "white", "green", "blue", "red", "the", "and", "for", "you", "my",
+    # What texts say about credentials, for documents too few to count words in.
+    "required", "invalid", "incorrect", "expired", "missing", "wrong", "correct", "valid", "needed", "optional",
+    "empty", "stored", "encrypted", "protected", "disabled", "enabled", "unknown", "changed", "hidden", "unique",
+    "necessary", "mandatory", "rejected", "accepted", "generated", "provided", "supported", "available",
 )
+#: Words taken from the documents at most, the most frequent ones.
+VOCABULARY = 50_000
+#: A word of the vocabulary is in at least so many documents, and in one of so many.
+MIN_DOCUMENTS, RARITY = 5, 5_000
+#: Letters in such a word; shorter ones are as cheap by brute force.
+SHORTEST, LONGEST = 4, 24
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 
-_RANK = {word: math.log10(n + 2) for n, word in enumerate(COMMON_WORDS)}
-_LONGEST = max(map(len, COMMON_WORDS))
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?\d\d(?:[-/.]?\d\d)?)?|\d\d?[-/.]\d\d?[-/.](?:19|20)?\d\d")
 _LEET = str.maketrans("01345$@7!", "oleassati")
 _NEXT = {(a, b) for row in KEY_ROWS for a, b in zip(row, row[1:])}
 _NEXT |= {(b, a) for a, b in _NEXT}
 
 
+_PROSE = re.compile(r"([^\W\d_]+)(?:[-/'’]([^\W\d_]+))?[^\w\s]*")
+
+
+class Words:
+    """Known words with the guesses each takes, as a power of ten: common passwords, then ``frequent`` words."""
+
+    def __init__(self, frequent: Iterable[str] = ()):
+        self.ranks = {word: math.log10(n + 2) for n, word in enumerate(frequent)}
+        for n, word in enumerate(COMMON_WORDS):
+            self.ranks[word] = min(math.log10(n + 2), self.ranks.get(word, math.inf))
+        self.longest = max(map(len, self.ranks))
+
+    def is_prose(self, value: str) -> bool:
+        """Whether ``value`` is a known word, or two in one like "case-sensitive", with any punctuation after it."""
+        match = _PROSE.fullmatch(value.lower())
+        return match is not None and all(
+            word is None or len(word) < SHORTEST or word in self.ranks for word in match.groups())
+
+
+COMMON = Words()
+
+
+def frequent_words(docs: DataFrame) -> list[str]:
+    """The words that most documents hold, the most frequent first.
+
+    Values after credential words don't count: a password in many copies of a
+    document must not become a known word.
+    """
+    least = max(MIN_DOCUMENTS, docs.count() // RARITY)
+    text = F.lower("text")
+    hinted = reduce(Column.__or__, (text.contains(hint) for hint in HINTS))
+    text = F.when(hinted, F.regexp_replace(text, "(?iu)" + CONTEXT.pattern, " ")).otherwise(text)
+    counts = (docs.select(F.explode(F.array_distinct(F.split(text, r"[^\p{L}]+"))).alias("word"))
+              .where(F.length("word").between(SHORTEST, LONGEST)).groupBy("word").count()
+              .where(F.col("count") >= least))
+    found = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY)
+    return [r["word"] for r in found.collect()]
+
+
 def _alphabet(char: str) -> float:
     """Guesses for one character tried by brute force, as a power of ten."""
     size = 10 if char.isdigit() else 26 if char.isascii() and char.isalpha() else 33 if char.isascii() else 100
     return math.log10(size)
 
 
-@lru_cache(maxsize=65536)
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, words: Words = COMMON) -> float:
     """The guesses that the cheapest segmentation of ``value`` takes, as a power of ten.
 
     ``best[i]`` is the cost of the first ``i`` characters. Each step adds a word
@@ -103,23 +152,23 @@ def guess_cost(value: str) -> float:
             reach(i + walks[i], math.log10(len(KEY_ROWS) * 10 * walks[i]) + join)
         if value[i].isdigit() and (date := _DATE.match(value, i, i + 10)):
             reach(date.end(), math.log10(365 * 100 if date.end() - i > 4 else 120) + join)
-        for end in range(i + 2, min(i + _LONGEST, n) + 1):
+        for end in range(i + 2, min(i + words.longest, n) + 1):
             word = low[i:end]
-            rank = _RANK.get(word)
-            if rank is None and (rank := _RANK.get(plain[i:end])) is not None:
+            rank = words.ranks.get(word)
+            if rank is None and (rank := words.ranks.get(plain[i:end])) is not None:
                 rank += math.log10(4)
             if rank is not None:
                 reach(end, rank + join + (math.log10(2) if value[i:end] != word else 0.0))
     return best[n]
 
 
-def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
+def find_secrets(text: str | None, words: Words = COMMON) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, guesses)`` of every secret, by start and then kind.
 
     Spans are in code points, the end exclusive. Those of the patterns always
     count, and their ``guesses`` only inform. A ``guess`` span is a value after a
     credential word that no other span covers: one that takes at least
-    ``10 ** MIN_GUESSES`` guesses, or one that goes on where a pattern's span ends.
+    ``10 ** MIN_GUESSES`` guesses and is not prose, or one that goes on where a pattern's span ends.
     """
     if not text:
         return []
@@ -130,18 +179,19 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
         for match in pattern.finditer(text):
             value = match[group]
             if len(value) >= least:
-                found.append((kind, match.start(), match.end(), guess_cost(value)))
+                found.append((kind, match.start(), match.end(), guess_cost(value, words)))
                 if kind == "assign" and (not longer or longer[-1][2] < match.end()):
                     start, end = VALUE.match(text, match.start(group)).span()
                     if end > match.end():
-                        longer.append(("guess", start, end, guess_cost(text[start:end])))
+                        longer.append(("guess", start, end, guess_cost(text[start:end], words)))
     found += longer
     low = text.lower()
     if any(hint in low for hint in HINTS):
         for match in CONTEXT.finditer(text):
             start, end = match.span(1)
             if (not any(s <= start and end <= e for _, s, e, _ in found)
-                    and (cost := guess_cost(match[1])) >= MIN_GUESSES):
+                    and not words.is_prose(match[1])
+                    and (cost := guess_cost(match[1], words)) >= MIN_GUESSES):
                 found.append(("guess", start, end, cost))
     order = [*PATTERNS, "guess"]
     return sorted(found, key=lambda f: (f[1], order.index(f[0])))
@@ -149,20 +199,29 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
 
 def scan(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the arrays ``kinds``, ``starts``, ``ends`` and ``guesses`` of each document's secrets."""
+    frequent = frequent_words(docs)
+
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
+        words = Words(frequent)
         for doc_id, text in texts:
-            found = find_secrets(text)
+            found = find_secrets(text, words)
             yield (doc_id, *([f[k] for f in found] for k in range(4)))
 
     return map_rows(docs, ["doc_id", "text"], "doc_id BIGINT, kinds ARRAY<STRING>, "
                     "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, guesses ARRAY<DOUBLE>", rows)
 
 
-def redacted(text: str | None) -> str | None:
+def redacted(text: str | None, words: Words = COMMON) -> str | None:
     """The text with each secret replaced by ``[kind]``; overlapping ones by one mark."""
     out, at = [], 0
-    for kind, start, end, _ in find_secrets(text):
+    for kind, start, end, _ in find_secrets(text, words):
         if start >= at:
             out += [text[at:start], f"[{kind}]"]
         at = max(at, end)
     return "".join([*out, text[at:]]) if out else text
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs`` with marks in place of the secrets in their texts."""
+    words = Words(frequent_words(docs))
+    return with_text(docs, F.udf(lambda text: redacted(text, words), "string", useArrow=True)("text"))

@@ -45,8 +45,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with marks in place of secrets."""
-    redacted = F.udf(secrets.redacted, "string", useArrow=True)
-    return with_text(docs, redacted("text"))
+    return secrets.redact(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
