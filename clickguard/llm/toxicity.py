@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.llm.common import fold, map_rows, stored
@@ -34,6 +34,16 @@ def text_words(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
+def drawn_of(documents: int) -> Column:
+    """Whether a row's ``doc_id`` is in a sample of about ``UNLABELLED`` out of so many documents.
+
+    The share is cut from the hash's full 64 bits, so it holds for any number of documents.
+    """
+    last = UNLABELLED * 2**64 // max(documents, UNLABELLED) - 2**63 - 1
+    # Not the hash that orders the positives: the samples must not depend on each other.
+    return F.xxhash64("doc_id", F.lit("unlabelled")) <= F.lit(last)
+
+
 def examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``positive`` and ``words`` of the training examples, none of them held out.
 
@@ -43,8 +53,7 @@ def examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     training = fold(F.col("doc_id")) != 0
     confirmed = (labels.where(training & (F.col("toxic") == 1)).select("doc_id").distinct()
                  .orderBy(order, "doc_id").limit(POSITIVES).withColumn("positive", F.lit(True)))
-    share = UNLABELLED / max(docs.count(), 1)
-    drawn = F.pmod(order, F.lit(1 << 20)) < int(min(share, 1.0) * (1 << 20))
+    drawn = drawn_of(docs.count())
     # At most POSITIVES short rows: small enough for every executor.
     chosen = (docs.select("doc_id", "text").where(training)
               .join(F.broadcast(confirmed), "doc_id", "left")
