@@ -50,19 +50,39 @@ def map_rows(df: DataFrame, columns: list[str], schema: str,
     ``rows`` takes and returns an iterator, so a task holds one input batch
     and at most ``batch_rows`` results at a time.
     """
+    def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+        step = max(batch_rows, 64)
+        for at in range(0, batch.num_rows, step):
+            yield from zip(*(c.to_pylist() for c in batch.slice(at, step).columns))
+
+    return _mapped(df, columns, schema, rows, batch_rows, tuples)
+
+
+def map_blocks(df: DataFrame, columns: list[str], schema: str,
+               rows: Callable[[Iterator[tuple]], Iterator[tuple]], batch_rows: int = 256) -> DataFrame:
+    """As :func:`map_rows`, for few large rows: one is taken at a time, its arrays of numbers by numpy."""
+    def value(found: pa.Scalar):
+        items = getattr(found, "values", None)
+        if items is None or items.null_count or pa.types.is_string(items.type):
+            return found.as_py()
+        return items.to_numpy()
+
+    def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for at in range(batch.num_rows):
+            yield tuple(value(column[at]) for column in batch.columns)
+
+    return _mapped(df, columns, schema, rows, batch_rows, tuples)
+
+
+def _mapped(df: DataFrame, columns: list[str], schema: str, rows: Callable[[Iterator[tuple]], Iterator[tuple]],
+            batch_rows: int, tuples: Callable[[pa.RecordBatch], Iterator[tuple]]) -> DataFrame:
     spark = df.sparkSession
     out_type = pa.schema([(f.name, _ARROW[f.dataType.simpleString()])
                           for f in spark.createDataFrame([], schema).schema.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def tuples() -> Iterator[tuple]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, batch_rows):
-                    part = batch.slice(at, batch_rows)
-                    yield from zip(*(c.to_pylist() for c in part.columns))
-
         held = []
-        for row in rows(tuples()):
+        for row in rows(row for batch in batches for row in tuples(batch)):
             held.append(row)
             if len(held) == batch_rows:
                 yield _batch(held, out_type)

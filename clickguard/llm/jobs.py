@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import bpe, extraction, lines, packing, quality, rules, secrets, simhash, toxicity
+from clickguard.llm import alignment, bpe, extraction, lines, packing, quality, rules, secrets, simhash, toxicity
 from clickguard.llm.common import read
 
 #: From this probability on a document counts as good.
@@ -91,3 +91,10 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measures and the verdict on every document."""
     return rules.judge(read(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens, groups and links of two tokenizers in every document, with a digest of the groups."""
+    found = alignment.align(read(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
