@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.llm.bpe import PIECES, read_ranks
-from clickguard.llm.common import map_blocks, map_rows, stored
+from clickguard.llm.common import Numbers, map_blocks, map_rows, stored
 
 #: Text parts in a block of documents.
 BLOCK = 1 << 20
@@ -173,17 +173,9 @@ _BLOCK = ("block BIGINT, doc_ids ARRAY<BIGINT>, sizes ARRAY<INT>, parts ARRAY<IN
           "counts ARRAY<INT>, link_counts ARRAY<INT>, links ARRAY<INT>, pairs ARRAY<BIGINT>, uses ARRAY<BIGINT>")
 
 
-class _Numbers(dict):
-    """Numbers keys in the order in which they are first asked for."""
-
-    def __missing__(self, key):
-        self[key] = number = len(self)
-        return number
-
-
 def _aligned(own: Tokenizers, texts: list[tuple]) -> tuple:
     """One block: its distinct parts aligned, its documents as numbers of parts, its linked pairs of ids."""
-    number = _Numbers()
+    number = Numbers()
     found = [[number[p] for p in PARTS.findall(" " + text) if p] if text else [] for _, text in texts]
     known = list(number)
     a, b, exact = own.encode_parts(known)

@@ -63,9 +63,9 @@ def map_blocks(df: DataFrame, columns: list[str], schema: str,
     """As :func:`map_rows`, for few large rows: one is taken at a time, its arrays of numbers by numpy."""
     def value(found: pa.Scalar):
         items = getattr(found, "values", None)
-        if items is None or items.null_count or pa.types.is_string(items.type):
+        if items is None or items.null_count or not pa.types.is_primitive(items.type):
             return found.as_py()
-        return items.to_numpy()
+        return items.to_numpy(zero_copy_only=False)
 
     def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
         for at in range(batch.num_rows):
@@ -97,7 +97,7 @@ _ARROW = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
     "boolean": pa.bool_(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64()),
     "array<bigint>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()),
-    "array<string>": pa.list_(pa.string()),
+    "array<string>": pa.list_(pa.string()), "array<boolean>": pa.list_(pa.bool_()),
 }
 
 
@@ -106,6 +106,14 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
         [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
+class Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
 def fold(doc_id: Column) -> Column:
     """A document's fold, 0 to 4, by a fixed hash of its id; fold 0 is held out."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5

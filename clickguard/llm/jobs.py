@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import alignment, bpe, extraction, lines, packing, quality, rules, secrets, simhash, toxicity
+from clickguard.llm import (
+    alignment,
+    bpe,
+    extraction,
+    lines,
+    packing,
+    phrases,
+    quality,
+    rules,
+    scoring,
+    secrets,
+    simhash,
+    toxicity,
+)
 from clickguard.llm.common import read
 
 #: From this probability on a document counts as good.
@@ -98,3 +111,15 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     found = alignment.align(read(spark, data_dir, "documents"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document by a model of six sevenths of the documents."""
+    docs = read(spark, data_dir, "documents")
+    own = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return scoring.score(docs.withColumn("held_out", own), "held_out")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return phrases.first_of_each_language(phrases.mine(read(spark, data_dir, "documents")), 2000)
