@@ -31,7 +31,7 @@ from clickguard.llm.bpe import PIECES, read_ranks
 from clickguard.llm.common import Numbers, map_blocks, map_rows, stored
 
 #: Text parts in a block of documents.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 _BLANK = r"[^\S\x1c-\x1f]"
 _INK = r"[\S\x1c-\x1f]"
