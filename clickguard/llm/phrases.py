@@ -14,6 +14,7 @@ counts are then summed over the shards.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,8 +30,9 @@ from clickguard.llm import tallies
 from clickguard.llm.common import Numbers, map_blocks, map_rows, stored
 from clickguard.operators.ranking import top_k_per_group
 
-#: Words in a shard.
+#: Words in a shard, and words of all languages that a task gathers.
 SHARD = 1 << 20
+GATHERED = 1 << 22
 #: A phrase has to occur this often.
 LEAST = 10
 #: A phrase goes if a longer one around it has this share of its occurrences, in percent.
@@ -141,22 +143,22 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = LEAST) -> tupl
     words) and ``count``; the second ``lang`` and ``n``.
     """
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
-        block, held, size = TaskContext.get().partitionId() << 32, {}, 0
+        block, held = TaskContext.get().partitionId() << 32, {}
         for lang, text in rows:
-            found = read_words(text or "")
-            held.setdefault("und" if lang is None else lang, []).append(found)
-            size += len(found)
-            if size >= SHARD:
-                yield from made(block, held)
-                block, held, size = block + len(held), {}, 0
-        yield from made(block, held)
-
-    def made(block: int, held: dict[str, list[list[bytes]]]) -> Iterator[tuple]:
-        for k, (lang, texts) in enumerate(held.items()):
-            numbers = Numbers({_END: 0})
-            text = np.array([numbers[w] for words in texts for w in words], np.int64)
-            yield (block + k, lang, tallies.pack(text), b" ".join(list(numbers)[1:]), len(text),
-                   int(np.count_nonzero(text)))
+            lang = "und" if lang is None else lang
+            numbers, words = held.setdefault(lang, (Numbers({_END: 0}), array("q")))
+            words.extend(map(numbers.__getitem__, read_words(text or "")))
+            if len(words) >= SHARD:
+                yield made(block, lang, *held.pop(lang))
+                block += 1
+            elif len(held) > 1 and sum(len(words) for _, words in held.values()) >= GATHERED:
+                yield from (made(block + k, lang, *found) for k, (lang, found) in enumerate(held.items()))
+                block, held = block + len(held), {}
+        yield from (made(block + k, lang, *found) for k, (lang, found) in enumerate(held.items()))
+
+    def made(block: int, lang: str, numbers: Numbers, words: array) -> tuple:
+        text = np.array(words, np.int64)
+        return (block, lang, tallies.pack(text), b" ".join(list(numbers)[1:]), len(text), int(np.count_nonzero(text)))
 
     shards = stored(map_rows(
         docs, ["lang", "text"], "block BIGINT, lang STRING, words BINARY, vocabulary BINARY, size BIGINT, n BIGINT",
