@@ -44,7 +44,7 @@ def read_block(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
         found.append(0)
         sizes.append(len(words) + 1)
     return (np.array(found, np.int64), np.array(sizes, np.int64),
-            np.array([xxh3_64_intdigest(w) for w in numbers], np.uint64).view(np.int64))
+            np.array([xxh3_64_intdigest(w) >> (64 - tallies.BITS) for w in numbers], np.int64))
 
 
 class Sequences:
@@ -56,7 +56,7 @@ class Sequences:
 
     def __init__(self, words: np.ndarray, hashes: np.ndarray):
         self.words = np.concatenate([[0], words])
-        own = hashes.view(np.uint64)[self.words]
+        own = (hashes.view(np.uint64) * _STEP)[self.words]
         two = own[:-1] * _STEP + own[1:]
         three = two[:-1] * _STEP + own[2:]
         whole = np.flatnonzero(self.words[1:-1] != 0) + 2

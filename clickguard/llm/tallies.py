@@ -1,6 +1,6 @@
 """Corpus-wide sums of what blocks of documents count, handed back to each block.
 
-A block counts its distinct items once and names them by 56-bit hashes. Hashes are
+A block counts its distinct items once and names them by 54-bit hashes. Hashes are
 dealt by range to sections, each small enough for one task, which adds up the
 counts of all blocks and answers each block in the order of its own items. An
 item is sent once per block however often it occurs, so frequent ones are no
@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of an item's hash. Two of n items share one with a chance of n / 2**56.
-BITS = 56
+#: Bits of an item's hash. Two of n items share one with a chance of n / 2**54.
+BITS = 54
 #: Items that a section takes from all blocks together.
 SECTION = 1 << 21
 #: Columns in which a block sends its items.
