@@ -51,9 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def new_name(name: str) -> str:
+    """``name`` with an ending that no other run uses."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), new_name(name))
 
 
 def table_path(data_dir: str, name: str) -> str:
