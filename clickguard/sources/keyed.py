@@ -27,7 +27,7 @@ class KeyedTable:
     previous list names them, so that a reader of the previous one can finish.
     """
 
-    def __init__(self, root: str, schema: str, key: str = "ip", buckets: int = 64):
+    def __init__(self, root: str, schema: str, key: str = "ip", buckets: int = 32):
         self.root, self.schema, self.key, self.buckets = root.rstrip("/"), schema, key, buckets
         self.own: set[tuple[int, str]] = set()
         self.lists = store.Writer(f"{self.root}/current")

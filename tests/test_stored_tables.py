@@ -56,9 +56,12 @@ def test_slots_are_replaced_read_and_removed(spark, tmp_path):
         return spark.createDataFrame([("a", s * 1_000_000) for s in seconds], "ip STRING, us BIGINT")
 
     assert slots.add(rows(), "us", 0) == [] and slots.read(spark, []).count() == 0
-    assert sorted(slots.add(rows(0, 599, 600, 5000), "us", 1)) == [0, 1, 8]
+    filled = slots.add(rows(0, 599, 600, 5000), "us", 1)
+    assert sorted(f.slot for f in filled) == [0, 1, 8]
     slots.add(rows(0, 599, 600, 5000), "us", 1)
     slots.add(rows(10), "us", 2)
     assert slots.read(spark, [-1, 0, 1]).count() == 4
+    near = slots.read_near(spark, slots.add(rows(1150), "us", 4), "us", 560 * 1_000_000)
+    assert sorted(r["us"] // 1_000_000 for r in near.collect()) == [599, 600, 1150]
     slots.add(rows(7000), "us", 3)
-    assert slots.read(spark, range(12)).count() == 3
+    assert slots.read(spark, range(12)).count() == 4
