@@ -119,10 +119,14 @@ def fold(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5
 
 
-def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``; a null id matches a null one."""
-    kept = ids.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+def keep(docs: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
+    """The rows of ``docs`` named in ``found`` by ``doc_id`` and by ``row_hash``, a hash of ``columns``.
+
+    A null id matches a null one. The hash tells rows that share an id apart.
+    """
+    kept = found.select(F.col("doc_id").alias("kept_id"), F.col("row_hash").alias("kept_hash"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"])
+                     & (F.xxhash64(*(docs[c] for c in columns)) == kept["kept_hash"]), "left_semi")
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

@@ -40,7 +40,7 @@ OTHER_MARKS = frozenset(
     "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies "
     "consent gdpr popup modal breadcrumb breadcrumbs comment comments disqus reply replies respond share sharing "
     "newsletter subscribe subscription signup login pagination pager skip".split())
-#: Those that layouts also give to parts with article text; such a part stays if it reads like content.
+#: Those that layouts also give to what is around the content; such a wrapper stays.
 LAYOUT_MARKS = frozenset(
     "banner notice notices notification overlay sidebar menu nav navbar navigation footer masthead social related "
     "recommended widget toolbar search contentinfo complementary dialog alert".split())
@@ -57,8 +57,6 @@ NONE, LAYOUT, OTHER, ALWAYS = 0, 1, 2, 1 << 30
 CHUNK = 1 << 16
 #: Lines over which ratios are smoothed, as a standard deviation.
 SMOOTHING = 1.0
-#: Characters in lines of high ratio from which a part with a layout mark reads like content.
-MUCH_TEXT = 200
 
 _WORD = re.compile(r"[a-z]+")
 
@@ -215,8 +213,8 @@ def skipped_marks(reader: PageReader, high: list[bool]) -> list[bool]:
     """Whether the text in each marked element is left out.
 
     No mark counts around a ``main``. Comments and teasers can be articles too, so
-    marks around an ``article`` only give way if no article has weaker ones. Other
-    parts with a layout mark stay if lines of high ratio make up most of a long text.
+    marks around an ``article`` only give way if no article has weaker ones. On a page
+    with neither, a layout mark gives way around most of the text in lines of high ratio.
     """
     around, firmness = reader.around, reader.firmness
     total = [NONE] * len(around)
@@ -230,17 +228,16 @@ def skipped_marks(reader: PageReader, high: list[bool]) -> list[bool]:
             while not lifted[mark]:
                 lifted[mark] = True
                 mark = around[mark]
-    # Characters in lines of high ratio, and in all, without those of skipped parts inside.
-    much, full = [0] * len(around), [0] * len(around)
-    for line, is_high in zip(reader.lines, high):
-        much[line.mark] += len(line.text) * is_high
-        full[line.mark] += len(line.text)
-    for mark in range(len(around) - 1, 0, -1):
-        if firmness[mark] == LAYOUT and much[mark] >= max(MUCH_TEXT, full[mark] / 2):
-            lifted[mark] = True
-        if lifted[mark]:
-            much[around[mark]] += much[mark]
-            full[around[mark]] += full[mark]
+    if not shown:
+        # Characters in lines of high ratio, without those of skipped parts inside.
+        much = [0] * len(around)
+        for line, is_high in zip(reader.lines, high):
+            much[line.mark] += len(line.text) * is_high
+        most = sum(much) / 2
+        for mark in range(len(around) - 1, 0, -1):
+            lifted[mark] = lifted[mark] or firmness[mark] == LAYOUT and much[mark] > most
+            if lifted[mark]:
+                much[around[mark]] += much[mark]
     skipped = [False] * len(around)
     for mark in range(1, len(around)):
         skipped[mark] = skipped[around[mark]] or not lifted[mark]

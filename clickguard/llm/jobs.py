@@ -71,7 +71,7 @@ def _count(kind: str) -> Column:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash ``fingerprint`` and the smallest ``doc_id`` of its component."""
     found = simhash.near_duplicates(read(spark, data_dir, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measures and the verdict on every document."""
-    return rules.judge(read(spark, data_dir, "documents"))
+    return rules.judge(read(spark, data_dir, "documents")).drop("row_hash")
 
 
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

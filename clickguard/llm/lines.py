@@ -50,8 +50,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     """
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     docs = docs.select(*own).withColumn("text", F.coalesce("text", F.lit("")))
-    text_hash = F.xxhash64("text")
-    hashed = docs.select("doc_id", text_hash.alias("text_hash"),
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                          line_hashes(F.col("text"), min_chars).alias("hashes"))
 
     once = hashed.select("doc_id", F.explode(F.array_distinct("hashes")).alias("hash"))
@@ -69,14 +68,15 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
             .agg(F.sort_array(F.collect_set("position")).alias("cuts"))
             .select(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "cuts"))
 
-    joined = docs.join(cuts, (F.col("doc_id") == F.col("cut_id"))
-                       & (text_hash == F.col("cut_hash")), "left")
-    lines = F.split("text", "\n")
+    # Columns are named by their table, as others of ``docs`` may have the same names.
+    joined = docs.join(cuts, (docs["doc_id"] == cuts["cut_id"])
+                       & (F.xxhash64(docs["text"]) == cuts["cut_hash"]), "left")
+    lines, cut = F.split(docs["text"], "\n"), cuts["cuts"]
     return joined.select(
-        *(F.when(F.col("cuts").isNull(), F.col("text")).otherwise(
-            without(lines, F.col("cuts"))).alias("text") if c == "text" else F.col(c) for c in own),
+        *(F.when(cut.isNull(), docs["text"]).otherwise(
+            without(lines, cut)).alias("text") if c == "text" else docs[c] for c in own),
         F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("cuts"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(F.size(cut), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def without(lines: Column, cuts: Column) -> Column:

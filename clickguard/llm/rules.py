@@ -131,15 +131,16 @@ def host_rates(judged: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
-    """A verdict on each document: its measures, ``base_failed``, ``host_rate`` and ``kept``.
+    """A verdict on each document: its measures, ``base_failed``, ``failed``, ``host_rate`` and ``kept``.
 
-    A document is kept if it fails no rule and its host's shrunk failure rate
-    is at most ``MAX_HOST_RATE``. The measures are computed once and stored
-    without the texts. Repeated rows are judged alike; an empty table gives an
-    empty result.
+    A document is kept if it passes the base rules and its host's shrunk failure
+    rate is at most ``MAX_HOST_RATE``. The other rules only count towards that rate;
+    ``failed`` says whether the document itself fails any. The measures are computed
+    once and stored without the texts; ``row_hash``, of the text and the host, tells
+    rows with the same id apart. An empty table gives an empty result.
     """
-    counts = stored(measures(docs.select("doc_id", "text", F.col(host).alias("host")),
-                             "doc_id", "host"), "quality-measures")
+    own = docs.select("doc_id", "text", F.col(host).alias("host"), F.xxhash64("text", host).alias("row_hash"))
+    counts = stored(measures(own, "doc_id", "host", "row_hash"), "quality-measures")
     judged = counts.select("*", base_failed().alias("base_failed"), failed().alias("failed"))
     rates = host_rates(judged).select(F.col("host").alias("rated"), F.col("rate").alias("host_rate"))
     # A null-safe join reshuffles both sides, so that a host with a large share
@@ -147,5 +148,5 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     joined = judged.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left")
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "host_rate",
-        (~F.col("failed") & (F.col("host_rate") <= MAX_HOST_RATE)).alias("kept"))
+        "base_failed", "failed", "host_rate", "row_hash",
+        (~F.col("base_failed") & (F.col("host_rate") <= MAX_HOST_RATE)).alias("kept"))

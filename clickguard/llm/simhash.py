@@ -56,12 +56,13 @@ def simhash(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every document."""
+    """``doc_id``, ``fingerprint`` and ``row_hash``, a hash of the text, of every document."""
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in texts:
-            yield doc_id, simhash(text, shingle)
+        for doc_id, row_hash, text in texts:
+            yield doc_id, simhash(text, shingle), row_hash
 
-    return map_rows(docs, ["doc_id", "text"], "doc_id BIGINT, fingerprint BIGINT", rows, 2048)
+    return map_rows(docs.select("doc_id", F.xxhash64("text").alias("row_hash"), "text"), ["doc_id", "row_hash", "text"],
+                    "doc_id BIGINT, fingerprint BIGINT, row_hash BIGINT", rows, 2048)
 
 
 def _tiles(prints: DataFrame, tile: int) -> DataFrame:
@@ -186,6 +187,9 @@ def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
+    ``root`` names the component even where no document of it has an id, and
+    ``row_hash``, a hash of the text, tells rows with the same id apart.
+
     Documents link when their fingerprints differ in ``radius`` bits or fewer;
     texts without words share fingerprint zero. Repeated rows come back once
     each, in the same component; a null ``doc_id`` is never a component's id,
@@ -200,6 +204,6 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     best = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"), F.max("root").alias("of")).select(
         "component_id", "of")
     named = stored(grouped.join(best, F.col("root") == F.col("of")).select(
-        F.col("fingerprint").alias("known"), "component_id"), "simhash-components")
+        F.col("fingerprint").alias("known"), "component_id", "root"), "simhash-components")
     return prints.join(named, F.col("fingerprint") == F.col("known")).select(
-        "doc_id", "fingerprint", "component_id")
+        "doc_id", "fingerprint", "component_id", "root", "row_hash")

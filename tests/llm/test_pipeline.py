@@ -40,6 +40,19 @@ def test_stages(spark):
     assert {p["doc_id"] for p in packed} == {None, *range(40)}
 
 
+def test_rows_that_share_an_id_are_judged_alone(spark):
+    rng = random.Random(9)
+    good = [" ".join(f"word{rng.randrange(10**6)}" for _ in range(80)) for _ in range(3)]
+    rows = [(7, good[0]), (7, "bad"), (None, good[1]), (None, "poor"), (None, good[1]), (None, good[2]), (3, good[2])]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t), "x") for i, t in rows], COLUMNS)
+    stages = dict(STAGES)
+    passed = stages["quality_rules"](spark, docs, "")
+    assert sorted(r["text"] for r in passed.collect()) == sorted(t for _, t in rows if len(t) > 9)
+    left = stages["near_duplicates"](spark, passed, "")
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == {(7, good[0]), (None, good[1]), (3, good[2])}
+    assert left.count() == 3
+
+
 def test_empty_documents(spark):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in STAGES:
