@@ -9,8 +9,9 @@ folder of stored tables. All but the last return documents with the same columns
 4. ``secret_scan`` replaces secrets in texts by marks.
 5. ``packing`` tokenises the documents and packs them into sequences.
 
-Null texts count as empty. Repeated rows are one document from the third stage
-on. Rows without an id pass like others. Empty tables give empty results.
+Null texts count as empty. Rows that share an id, or have none, are judged each by
+itself; repeated rows are one document from the third stage on. Of near copies the
+one with the smallest id stays. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from clickguard.llm.common import keep, read, stored, with_text
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, from hosts that mostly do."""
-    return keep(docs, rules.judge(docs).where("kept"))
+    return keep(docs, rules.judge(docs).where("kept AND NOT failed"), "text", "source")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,12 +35,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    found = stored(simhash.near_duplicates(docs), "near-duplicates").where(
-        F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = keep(docs, found)
-    # Repeated rows share their id; only then do texts have to be compared.
-    repeated = found.groupBy("doc_id").count().where("count > 1").head(1)
+    """The document with the smallest id of each group of near copies; one without an id if none has one."""
+    found = stored(simhash.near_duplicates(docs), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).alias("first")
+    kept = keep(docs, found.groupBy("root").agg(first).select("first.doc_id", "first.row_hash"), "text")
+    # Only repeated rows share their id and text; only then do texts have to be compared.
+    repeated = found.groupBy("doc_id", "row_hash").count().where("count > 1").head(1)
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 
 
