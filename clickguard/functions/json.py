@@ -3,7 +3,8 @@
 One ``from_json`` call reads the four event fields as VARIANT values, so that
 each field keeps its JSON type. The parser stops after the first value and would
 pass over anything that follows it, so the text is read as the first element of
-an array that a marker ends: text after the object moves or breaks the marker.
+an array that a marker ends: text after the object moves or breaks the marker,
+which holds a hash of the text, so no text can contain its own.
 Single-quoted strings are accepted; truncated text, text after the object, a
 leading byte-order mark, unquoted values, ``NaN`` and anything that is not an
 object (``[1]``, ``42``, ``null``) are not.
@@ -25,7 +26,7 @@ EVENT_FIELDS = ("unix_time", "category_id", "ip", "event")
 _INT_FIELDS = ("unix_time", "category_id")
 _STR_FIELDS = ("ip", "event")
 _END = "_end_of_event_text"
-_VARIANT_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{f}: VARIANT' for f in EVENT_FIELDS)}, {_END}: INT>>"
+_VARIANT_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{f}: VARIANT' for f in EVENT_FIELDS)}, {_END}: BIGINT>>"
 
 
 def _parse(text: Column, unquoted_names: bool) -> Column:
@@ -35,9 +36,10 @@ def _parse(text: Column, unquoted_names: bool) -> Column:
         "allowSingleQuotes": "true",
         "allowUnquotedFieldNames": "true" if unquoted_names else "false",
     }
-    ended = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    mark = F.xxhash64(text)
+    ended = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]"))
     parts = F.from_json(ended, _VARIANT_SCHEMA, options)
-    return F.when((F.size(parts) == 2) & (F.get(parts, 1)[_END] == 1), F.get(parts, 0))
+    return F.when((F.size(parts) == 2) & (F.get(parts, 1)[_END] == mark), F.get(parts, 0))
 
 
 def _kind(v: Column) -> Column:
