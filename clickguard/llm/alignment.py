@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from clickguard.llm.bpe import PIECES, read_ranks
 from clickguard.llm.common import Numbers, map_blocks, map_rows, stored
-from clickguard.llm.tallies import pack, unpack
+from clickguard.llm.tallies import expand, pack, squeeze, unpack
 
 #: Text parts in a block of documents.
 BLOCK = 1 << 18
@@ -170,7 +170,7 @@ def tokenizers(ranks: bytes, model: bytes) -> Tokenizers:
     return Tokenizers(ranks, model)
 
 
-_BLOCK = ("block BIGINT, doc_ids ARRAY<BIGINT>, sizes ARRAY<INT>, parts BINARY, groups STRING, "
+_BLOCK = ("block BIGINT, doc_ids ARRAY<BIGINT>, sizes ARRAY<INT>, parts BINARY, groups BINARY, "
           "counts BINARY, link_counts BINARY, links BINARY, pairs ARRAY<BIGINT>, uses ARRAY<BIGINT>")
 
 
@@ -204,8 +204,8 @@ def _aligned(own: Tokenizers, texts: list[tuple]) -> tuple:
     per_part = np.diff(link_ends, prepend=0)
     times = np.repeat(np.bincount(parts, minlength=len(known)), per_part)
     counts = np.stack([np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)], 1)
-    return ([i for i, _ in texts], [len(doc) for doc in found], pack(parts), "\n".join(groups), pack(counts.ravel()),
-            pack(per_part), pack(links), pairs, np.bincount(links, times, len(pairs)).astype(np.int64))
+    return ([i for i, _ in texts], [len(doc) for doc in found], pack(parts), squeeze("\n".join(groups).encode()),
+            pack(counts.ravel()), pack(per_part), pack(links), pairs, np.bincount(links, times, len(pairs)).astype(np.int64))
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -261,7 +261,7 @@ def align(docs: DataFrame, byte_path: str | None = None, piece_path: str | None
 
     def rows(found: Iterator[tuple]) -> Iterator[tuple]:
         for doc_ids, sizes, parts, groups, *packed, linked, best in found:
-            groups = groups.split("\n")
+            groups = expand(groups).decode().split("\n")
             parts, counts, per_part, links = (unpack(x) for x in (parts, *packed))
             linked, best = (np.zeros(0, np.int64) if x is None else x for x in (linked, best))
             by_part = [counts[::2], counts[1::2], np.array([g.count("|") for g in groups], np.int64),

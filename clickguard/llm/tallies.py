@@ -24,15 +24,24 @@ SECTION = 1 << 21
 SENT = "block BIGINT, section BIGINT, items BINARY, counts BINARY"
 
 
+def squeeze(data: bytes) -> bytes:
+    """The bytes compressed, after their length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expand(squeezed: bytes) -> bytes:
+    """The bytes that :func:`squeeze` was given."""
+    return pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), "zstd", asbytes=True)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers as compressed bytes: first the lowest byte of each, then the next, and so on."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    return squeeze(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The numbers that :func:`pack` was given."""
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    planes = expand(packed)
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
