@@ -205,7 +205,8 @@ def _aligned(own: Tokenizers, texts: list[tuple]) -> tuple:
     times = np.repeat(np.bincount(parts, minlength=len(known)), per_part)
     counts = np.stack([np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)], 1)
     return ([i for i, _ in texts], [len(doc) for doc in found], pack(parts), squeeze("\n".join(groups).encode()),
-            pack(counts.ravel()), pack(per_part), pack(links), pairs, np.bincount(links, times, len(pairs)).astype(np.int64))
+            pack(counts.ravel()), pack(per_part), pack(links), pairs,
+            np.bincount(links, times, len(pairs)).astype(np.int64))
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
