@@ -12,13 +12,19 @@ is shuffled and a task holds one block.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
+import struct
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -106,14 +112,49 @@ def step_groups(lengths: list[int], step: int = STEP) -> list[int]:
     return out
 
 
+#: How the quick way of :class:`WordIds` expects a tokenizer to treat texts, but for its pattern.
+_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_SPLIT = {"type": "Split", "behavior": "Removed", "invert": True}
+#: Latin letters, digits and signs, which NFC leaves alone and whose lower case doesn't depend on their neighbours.
+_LATIN = re.compile(r"[!-~\u00a1-\u024f]+")
+
+
+def piece_pattern(definition: str) -> regex.Pattern | None:
+    """The pattern by which a tokenizer splits texts, with a space as one more piece; None if it does more than that."""
+    parts = json.loads(definition)
+    normalizer, splitter = parts["normalizer"] or {}, parts["pre_tokenizer"] or {}
+    first, *others = splitter.get("pretokenizers") or [{}]
+    pattern = dict(first).pop("pattern", {}).get("Regex")
+    if (not pattern or normalizer.get("normalizers") != _NORMALIZERS
+            or {k: v for k, v in first.items() if k != "pattern"} != _SPLIT
+            or [(o["type"], o.get("add_prefix_space"), o.get("use_regex")) for o in others] != [("ByteLevel", False, False)]):
+        return None
+    return regex.compile(f"{pattern}| ")
+
+
+class Pieces(dict):
+    """Token ids of lower-case pieces of words; each is merged when it is first asked for."""
+
+    def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.merge = tokenizer.model.tokenize
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, piece: str) -> bytes:
+        tokens = self.merge(piece if piece.isascii() else self.as_bytes(piece)[0][0])
+        self[piece] = ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return ids
+
+
 class WordIds:
     """Token ids of texts, looked up word by word.
 
-    For tokenizers that drop white space and never join words across it: each
-    distinct word is tokenised once, and texts are put together from their words'
-    ids. New words are normalised and split into pieces many at a time, and each
-    distinct piece is merged once, which takes about half as long as encoding
-    every word by itself.
+    For tokenizers that drop white space and never join words across it. Arrow
+    numbers the distinct words of many texts, each new one is tokenised once, and
+    the texts' ids are put together from their words' numbers. Latin words are
+    split into pieces here if the tokenizer's definition allows it, which is
+    quicker than its own splitter and gives the same pieces.
     """
 
     def __init__(self, definition: str):
@@ -121,44 +162,44 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.pattern = piece_pattern(definition)
         self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Pieces(self.tokenizer)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.known
-        if len(known) > MEMO:
-            known.clear()
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.to_pylist()
+        if len(self.known) > MEMO:
+            self.known.clear()
             self.pieces.clear()
-        new = [w for w in set().union(*split) if w not in known]
-        single = [w for w in new if len(w.split()) == 1]
-        for at in range(0, len(single), 4096):
-            self._learn(single[at:at + 4096])
-        for word in new:
-            if word not in known:
-                found = self.tokenizer.encode(word, add_special_tokens=False)
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([known[w] for w in words]) for words in split]
+        self._learn([w for w in words if w not in self.known])
+        ids = pa.array([self.known[w] for w in words], pa.large_binary()).take(numbered.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
 
     def _learn(self, words: list[str]) -> None:
-        """Tokenise words without white space, joined by spaces; leaves them out if that splits one."""
-        joined = self.tokenizer.normalizer.normalize_str(" ".join(words))
-        normal = joined.split(" ")
-        if len(normal) != len(words):
-            return
-        pieces, model = self.pieces, self.tokenizer.model
-        ids, at, end = [b""] * len(words), 0, len(normal[0])
-        for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(joined):
-            while start >= end:
-                at += 1
-                end += 1 + len(normal[at])
-            found = pieces.get(piece)
-            if found is None:
-                found = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
-                pieces[piece] = found
-            ids[at] += found
-        self.known.update(zip(words, ids))
+        latin = [w for w in words if _LATIN.fullmatch(w)] if self.pattern else []
+        for at in range(0, len(latin), 4096):
+            self._learn_latin(latin[at:at + 4096])
+        others = [w for w in words if w not in self.known]
+        for at in range(0, len(others), 4096):
+            some = others[at:at + 4096]
+            for word, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn_latin(self, words: list[str]) -> None:
+        pieces, ids, word = self.pieces, [], b""
+        for piece in self.pattern.findall(" ".join(words).lower()):
+            if piece == " ":
+                ids.append(word)
+                word = b""
+            else:
+                word += pieces[piece]
+        self.known.update(zip(words, [*ids, word]))
 
 
 @lru_cache(maxsize=2)
@@ -224,7 +265,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None,
         for row in found:
             texts.append(row)
             size += len(row[1] or "")
-            if size > 1 << 20 or len(texts) == 1024:
+            if size > 1 << 22 or len(texts) == 4096:
                 tokenised()
                 size = 0
                 if tokens >= BLOCK:
