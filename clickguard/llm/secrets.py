@@ -57,6 +57,8 @@ COMMON_WORDS = (
     "required", "invalid", "incorrect", "expired", "missing", "wrong", "correct", "valid", "needed", "optional",
     "empty", "stored", "encrypted", "protected", "disabled", "enabled", "unknown", "changed", "hidden", "unique",
     "necessary", "mandatory", "rejected", "accepted", "generated", "provided", "supported", "available",
+    # Names that code assigns from, as in "token = getToken()".
+    "token", "get", "set", "read", "load", "fetch", "value", "key", "name", "config", "env", "self", "this", "none", "null",
 )
 #: Words taken from the documents at most, the most frequent ones.
 VOCABULARY = 50_000
@@ -162,13 +164,21 @@ def guess_cost(value: str, words: Words = COMMON) -> float:
     return best[n]
 
 
+def judged(value: str, words: Words) -> float | None:
+    """The guesses that ``value`` takes, as a power of ten; None if it is prose or too cheap for a secret."""
+    if words.is_prose(value):
+        return None
+    cost = guess_cost(value, words)
+    return cost if cost >= MIN_GUESSES else None
+
+
 def find_secrets(text: str | None, words: Words = COMMON) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, guesses)`` of every secret, by start and then kind.
 
     Spans are in code points, the end exclusive. Those of the patterns always
     count, and their ``guesses`` only inform. A ``guess`` span is a value after a
-    credential word that no other span covers: one that takes at least
-    ``10 ** MIN_GUESSES`` guesses and is not prose, or one that goes on where a pattern's span ends.
+    credential word that no other span covers, takes at least ``10 ** MIN_GUESSES``
+    guesses and is not prose. It may begin with a value that a pattern found only in part.
     """
     if not text:
         return []
@@ -182,16 +192,15 @@ def find_secrets(text: str | None, words: Words = COMMON) -> list[tuple[str, int
                 found.append((kind, match.start(), match.end(), guess_cost(value, words)))
                 if kind == "assign" and (not longer or longer[-1][2] < match.end()):
                     start, end = VALUE.match(text, match.start(group)).span()
-                    if end > match.end():
-                        longer.append(("guess", start, end, guess_cost(text[start:end], words)))
+                    if end > match.end() and (cost := judged(text[start:end], words)):
+                        longer.append(("guess", start, end, cost))
     found += longer
     low = text.lower()
     if any(hint in low for hint in HINTS):
         for match in CONTEXT.finditer(text):
             start, end = match.span(1)
             if (not any(s <= start and end <= e for _, s, e, _ in found)
-                    and not words.is_prose(match[1])
-                    and (cost := guess_cost(match[1], words)) >= MIN_GUESSES):
+                    and (cost := judged(match[1], words))):
                 found.append(("guess", start, end, cost))
     order = [*PATTERNS, "guess"]
     return sorted(found, key=lambda f: (f[1], order.index(f[0])))
@@ -212,9 +221,15 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def redacted(text: str | None, words: Words = COMMON) -> str | None:
-    """The text with each secret replaced by ``[kind]``; overlapping ones by one mark."""
+    """The text with each secret replaced by ``[kind]``; overlapping ones by one mark.
+
+    An assigned value goes up to its end, also where its pattern matches only its beginning.
+    """
     out, at = [], 0
+    assign, value, _ = PATTERNS["assign"]
     for kind, start, end, _ in find_secrets(text, words):
+        if kind == "assign" and end > at:
+            end = max(end, VALUE.match(text, assign.match(text, start).start(value)).end())
         if start >= at:
             out += [text[at:start], f"[{kind}]"]
         at = max(at, end)
