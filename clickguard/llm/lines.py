@@ -43,9 +43,10 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
 
     A line of at least ``min_chars`` characters found in ``min_documents``
     documents goes from all but the one with the largest ``doc_id``. A null
-    text counts as one empty line and comes back empty. Each row is a document
-    of its own, so repeated rows count; rows that share the largest id all keep
-    the line, and so do rows without an id. Other columns pass unchanged
+    text counts as one empty line and comes back empty. Rows that share an id
+    count as one document, and so do rows without an id that have the same text.
+    Rows that share the largest id all keep the line, and rows without an id
+    keep theirs. Other columns pass unchanged
     (``n_lines`` and ``n_dropped`` replace columns of these names).
     """
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
@@ -53,11 +54,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                          line_hashes(F.col("text"), min_chars).alias("hashes"))
 
-    once = hashed.select("doc_id", F.explode(F.array_distinct("hashes")).alias("hash"))
+    document = F.coalesce("doc_id", "text_hash").alias("document")
+    once = hashed.select("doc_id", document, F.explode(F.array_distinct("hashes")).alias("hash"))
     # ``line`` repeats the grouping key. The join on it shuffles this side anew,
     # and only then can Spark split the partition of a very common line.
     common = (once.where("hash IS NOT NULL").groupBy("hash")
-              .agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("last_id"),
+              .agg(F.count_distinct("document").alias("n"), F.max("doc_id").alias("last_id"),
                    F.max("hash").alias("line"))
               .where(F.col("n") >= min_documents).select("line", "last_id"))
     cuts = (hashed.select("doc_id", "text_hash", F.posexplode("hashes").alias("position", "hash"))
