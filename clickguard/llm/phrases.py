@@ -158,7 +158,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = LEAST) -> tupl
 
     def made(block: int, lang: str, numbers: Numbers, words: array) -> tuple:
         text = np.array(words, np.int64)
-        return (block, lang, tallies.pack(text), b" ".join(list(numbers)[1:]), len(text), int(np.count_nonzero(text)))
+        vocabulary = tallies.squeeze(b" ".join(list(numbers)[1:]))
+        return (block, lang, tallies.pack(text), vocabulary, len(text), int(np.count_nonzero(text)))
 
     shards = stored(map_rows(
         docs, ["lang", "text"], "block BIGINT, lang STRING, words BINARY, vocabulary BINARY, size BIGINT, n BIGINT",
@@ -173,7 +174,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = LEAST) -> tupl
     def send(rows: Iterator[tuple]) -> Iterator[tuple]:
         for block, lang, words, vocabulary in rows:
             _, *found = indexed(words)
-            own = _word_hashes(lang, vocabulary.split())
+            own = _word_hashes(lang, tallies.expand(vocabulary).split())
             for kind, phrases in enumerate(found):
                 # Phrases of one shard that share a hash are counted as one here.
                 items, places = np.unique(_hashes(phrases, own), return_inverse=True)
@@ -181,18 +182,18 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = LEAST) -> tupl
                 yield from tallies.send(block, items, counts, n_sections, kind)
 
     sent = map_blocks(shards, ["block", "lang", "words", "vocabulary"], tallies.SENT, send, 16)
-    totals = stored(tallies.add_up(sent), "phrase-counts").groupBy("block").agg(tallies.answers().alias("answers"))
+    totals = stored(tallies.add_up(sent, least), "phrase-counts").groupBy("block").agg(tallies.answers().alias("answers"))
 
     def name(rows: Iterator[tuple]) -> Iterator[tuple]:
         for lang, words, vocabulary, answers in rows:
             index, *found = indexed(words)
-            vocabulary = vocabulary.split()
+            vocabulary = tallies.expand(vocabulary).split()
             own = _word_hashes(lang, vocabulary)
             names = np.array(["", *(w.decode() for w in vocabulary)], object)
-            totals, at = np.concatenate([tallies.unpack(x) for x in answers]), 0
+            frequent, at = np.concatenate([tallies.unpack(x) for x in answers]) > 0, 0
             for kind, phrases in enumerate(found):
                 items, places = np.unique(_hashes(phrases, own), return_inverse=True)
-                found[kind] = phrases.where(totals[at:at + len(items)][places] >= least)
+                found[kind] = phrases.where(frequent[at:at + len(items)][places])
                 at += len(items)
             pairs = found[1]
             known = np.sort(pairs.words[:, 0] * index.n_words + pairs.words[:, 1])

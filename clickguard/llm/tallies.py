@@ -61,9 +61,11 @@ def send(block: int, items: np.ndarray, counts: np.ndarray, n_sections: int, kin
                    pack(counts[at:end]))
 
 
-def add_up(sent: DataFrame) -> DataFrame:
+def add_up(sent: DataFrame, least: int | None = None) -> DataFrame:
     """For each row of ``SENT`` the ``totals`` of its items over all blocks, in their order.
 
+    With ``least``, only whether each total reaches it (1 or 0), which takes less room.
+
     ``found`` is the number of distinct items of the section that were counted at
     all; one row of each section has it, the others have 0.
     """
@@ -76,6 +78,8 @@ def add_up(sent: DataFrame) -> DataFrame:
         totals = np.bincount(places, counts, len(distinct)).astype(np.int64)
         found = np.zeros(len(items), np.int64)
         found[0] = np.count_nonzero(totals)
+        if least is not None:
+            totals = (totals >= least).astype(np.int64)
         answers = [pack(x) for x in np.split(totals[places], ends[:-1])]
         return pa.table({"block": rows["block"], "section": rows["section"],
                          "totals": pa.array(answers, pa.binary()), "found": found})
