@@ -4,26 +4,33 @@ Unlabelled text holds some toxic documents too, so it can't stand for the clean
 class. The risk of a classifier is instead estimated from the positives, the
 unlabelled documents and the share of toxic ones among them (the class prior),
 with the clean part of the estimate kept from turning negative. Words that occur
-clearly more often in toxic examples are the inputs; a few linear classifiers are
-trained with numpy on resampled examples and averaged.
+clearly more often in toxic examples are the inputs.
+
+All documents outside the held-out fold are the unlabelled text. They are dealt
+into parts of bounded size; each part's task trains linear classifiers with numpy,
+and the weights are averaged over all parts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.llm.common import fold, map_rows, stored
 
-#: Examples that training takes at most: confirmed toxic and unlabelled ones.
+#: Confirmed toxic examples that training takes at most, chosen by a hash of their ids.
 POSITIVES = 4_000
-UNLABELLED = 8_000
-#: Words that the classifiers look at, at most.
-FEATURES = 200
+#: Unlabelled documents in a part, at least; a part has fewer than twice as many.
+PART = 8_192
+#: Inputs of a classifier: the words that tell most clearly.
+FEATURES = 1_000
+#: Classifiers for each part, each on examples drawn anew.
 CLASSIFIERS = 5
 
 _WORD = re.compile(r"\w+")
@@ -34,82 +41,92 @@ def text_words(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
-def drawn_of(documents: int) -> Column:
-    """Whether a row's ``doc_id`` is in a sample of about ``UNLABELLED`` out of so many documents.
+def confirmed_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct ``words`` of each confirmed toxic example; rows that share an id are one."""
+    confirmed = (labels.where((fold(F.col("doc_id")) != 0) & (F.col("toxic") == 1)).select("doc_id").distinct()
+                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(POSITIVES))
+    # At most POSITIVES ids: small enough for every executor.
+    texts = docs.join(F.broadcast(confirmed), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
 
-    The share is cut from the hash's full 64 bits, so it holds for any number of documents.
-    """
-    last = UNLABELLED * 2**64 // max(documents, UNLABELLED) - 2**63 - 1
-    # Not the hash that orders the positives: the samples must not depend on each other.
-    return F.xxhash64("doc_id", F.lit("unlabelled")) <= F.lit(last)
+    def rows(found: Iterator[tuple]) -> Iterator[tuple]:
+        for (text,) in found:
+            yield (sorted(text_words(text)),)
 
+    return stored(map_rows(texts, ["text"], "words ARRAY<STRING>", rows), "toxic-words")
 
-def examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``positive`` and ``words`` of the training examples, none of them held out.
 
-    Both samples are chosen by a hash of the id, so every run takes the same.
-    """
-    order = F.xxhash64("doc_id")
-    training = fold(F.col("doc_id")) != 0
-    confirmed = (labels.where(training & (F.col("toxic") == 1)).select("doc_id").distinct()
-                 .orderBy(order, "doc_id").limit(POSITIVES).withColumn("positive", F.lit(True)))
-    drawn = drawn_of(docs.count())
-    # At most POSITIVES short rows: small enough for every executor.
-    chosen = (docs.select("doc_id", "text").where(training)
-              .join(F.broadcast(confirmed), "doc_id", "left")
-              .where(F.col("positive") | drawn)
-              .withColumn("drawn", drawn))
+def documents_with(docs: DataFrame, words: list[str]) -> tuple[np.ndarray, int]:
+    """How many documents hold each of ``words``, and how many there are."""
+    place = {w: i for i, w in enumerate(words)}
 
-    def rows(found: Iterator[tuple]) -> Iterator[tuple]:
-        for positive, unlabelled, text in found:
-            words = sorted(text_words(text))
-            if positive:
-                yield True, words
-            if unlabelled:
-                yield False, words
-
-    return map_rows(chosen, ["positive", "drawn", "text"], "positive BOOLEAN, words ARRAY<STRING>", rows)
-
-
-def telling_words(found: DataFrame, positives: int, unlabelled: int) -> list[str]:
-    """Words clearly more frequent in toxic examples than in unlabelled text, the clearest first."""
-    counts = found.select("positive", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count(F.when(F.col("positive"), 1)).alias("toxic"),
-        F.count(F.when(~F.col("positive"), 1)).alias("other"))
-    toxic, other = F.col("toxic") / positives, (F.col("other") + 1) / (unlabelled + 1)
-    clear = (toxic - other) / F.sqrt(other / positives + other / (unlabelled + 1))
-    return [r["word"] for r in counts
-            .where((F.col("toxic") >= max(3, positives // 100)) & (toxic > 2 * other))
-            .withColumn("clear", clear).where(F.col("clear") > 4)
-            .orderBy(F.desc("clear"), "word").limit(FEATURES).collect()]
-
-
-def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0,
+    def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
+        counts = Counter()
+        for (text,) in texts:
+            counts[-1] += 1
+            counts.update(place[w] for w in place.keys() & text_words(text))
+        yield from counts.items()
+
+    sums = map_rows(docs, ["text"], "place INT, count BIGINT", rows, 4096).groupBy("place").agg(F.sum("count"))
+    found = dict(sums.collect())  # one row for each word at most
+    return np.array([found.get(i, 0) for i in range(len(words))]), found.get(-1, 0)
+
+
+class Telling(NamedTuple):
+    """Words clearly more frequent in toxic examples than in unlabelled text, and the class prior."""
+
+    words: list[str]
+    prior: float
+
+
+def telling_words(confirmed: DataFrame, unlabelled: DataFrame) -> Telling:
+    """The telling words, the clearest first.
+
+    No more of the unlabelled documents can be toxic than a word allows that toxic
+    examples hold at a known rate; the prior is the least of these bounds, each
+    with two standard errors on top.
+    """
+    positives = confirmed.count()
+    # Each is in a hundredth of a bounded number of examples, so there are few.
+    counts = dict(confirmed.select(F.explode("words").alias("word")).groupBy("word").count()
+                  .where(F.col("count") >= max(3, positives // 100)).collect())
+    if not counts:
+        return Telling([], 0.0)
+    words = sorted(counts)
+    other, documents = documents_with(unlabelled, words)
+    toxic = np.array([counts[w] for w in words]) / positives
+    other = (other + 1) / (documents + 1)
+    clear = (toxic - other) / np.sqrt(other / positives + other / (documents + 1))
+    chosen = [i for i in np.argsort(-clear, kind="stable") if toxic[i] > 2 * other[i] and clear[i] > 4][:FEATURES]
+    error = np.sqrt(1 / (toxic * positives) + 1 / (other * (documents + 1)))
+    prior = min((other[i] / toxic[i] * (1 + 2 * error[i]) for i in chosen), default=0.0)
+    return Telling([words[i] for i in chosen], float(np.clip(prior, 0.001, 0.9)))
+
+
+def loss(weights: np.ndarray, rows: np.ndarray, shares: np.ndarray, toxic: bool) -> tuple[float, np.ndarray]:
+    """The mean logistic loss of rows taken as toxic or as clean, and its gradient."""
+    sign = -1 if toxic else 1
+    scores = sign * (rows @ weights)
+    return shares @ np.logaddexp(0, scores), sign * (rows.T @ (shares / (1 + np.exp(-scores))))
+
+
+def train(positive: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray], prior: float,
           steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
     """Weights, the bias last, that minimise the non-negative positive-unlabelled risk.
 
-    With the logistic loss, the risk is ``prior`` times the loss of positives as
-    toxic, plus the loss on clean documents: that of the unlabelled ones as clean
-    less ``prior`` times that of the positives as clean. The latter can't be
-    negative in truth; where the estimate is, the step goes the other way.
+    Examples are distinct rows, which end in a 1 for the bias, and their shares. The
+    risk is ``prior`` times the loss of positives as toxic, plus the loss on clean
+    documents: that of the unlabelled ones as clean less ``prior`` times that of the
+    positives as clean. The latter can't be negative in truth; where the estimate
+    is, the step goes the other way.
     """
-    rng = np.random.default_rng(seed)
-
-    def resampled(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # Most examples have the same few words or none: equal ones are one row with a weight.
-        drawn, times = np.unique(rows[rng.integers(0, len(rows), len(rows))], axis=0, return_counts=True)
-        return np.hstack([drawn, np.ones((len(drawn), 1))]).astype(float), times / len(rows)
-
-    (p, p_share), (u, u_share) = resampled(positive), resampled(unlabelled)
-    weights = np.zeros(p.shape[1])
+    weights = np.zeros(positive[0].shape[1])
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        sp, su = p @ weights, u @ weights
-        clean = u_share @ np.logaddexp(0, su) - prior * (p_share @ np.logaddexp(0, sp))
-        slope = (u.T @ (u_share / (1 + np.exp(-su)))
-                 - prior * (p.T @ (p_share / (1 + np.exp(-sp)))))
-        toxic = -prior * (p.T @ (p_share / (1 + np.exp(sp))))
-        gradient = toxic + slope if clean >= 0 else -slope
+        _, toxic = loss(weights, *positive, True)
+        less, less_slope = loss(weights, *positive, False)
+        clean, slope = loss(weights, *unlabelled, False)
+        slope -= prior * less_slope
+        gradient = prior * toxic + slope if clean >= prior * less else -slope
         gradient[:-1] += decay * weights[:-1]
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
@@ -119,58 +136,73 @@ def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int
     return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
-    """Each telling word's weights in the classifiers; their biases stand under the empty word.
+def train_part(positive: Counter, unlabelled: Counter, features: int, prior: float) -> np.ndarray:
+    """The mean weights of classifiers trained on resampled examples, given as counted sets of features."""
+    def resampled(sets: Counter, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        # Most examples have the same few words or none: equal ones are one row with a share.
+        ordered = sorted(sets)
+        counts = np.array([sets[s] for s in ordered])
+        times = rng.multinomial(counts.sum(), counts / counts.sum())
+        rows = np.zeros((len(ordered), features + 1))
+        rows[:, -1] = 1
+        for row, places in zip(rows, ordered):
+            row[list(places)] = 1
+        return rows[times > 0], times[times > 0] / times.sum()
 
-    Without a toxic example, or a word that tells, there are no words and every
-    document scores low.
-    """
-    found = stored(examples(docs, labels), "toxicity-examples")
-    sizes = dict(found.groupBy("positive").count().collect())
-    prior = labels.where(fold(F.col("doc_id")) != 0).agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    words = telling_words(found, sizes[True], sizes.get(False, 0)) if sizes.get(True) else []
-    if not words or not sizes.get(False):
-        return {"": np.full(CLASSIFIERS, -3.0)}
-    place = {w: i for i, w in enumerate(words)}
+    seeds = map(np.random.default_rng, range(CLASSIFIERS))
+    return np.mean([train(resampled(positive, rng), resampled(unlabelled, rng), prior) for rng in seeds], axis=0)
 
-    def rows(sets: Iterator[tuple]) -> Iterator[tuple]:
-        for positive, own in sets:
-            yield positive, [place[w] for w in own if w in place]
 
-    both = {True: [], False: []}
+def fit(confirmed: DataFrame, unlabelled: DataFrame, telling: Telling) -> np.ndarray:
+    """The weights of the telling words, the bias last, averaged over all parts of the ``unlabelled`` sets."""
+    place = {w: i for i, w in enumerate(telling.words)}
+    features, prior = len(place), telling.prior
     # One short list for each of a bounded number of examples.
-    for positive, at in map_rows(found, ["positive", "words"], "positive BOOLEAN, at ARRAY<INT>",
-                                 rows).collect():
-        both[positive].append(at)
-    matrices = {}
-    for positive, lists in both.items():
-        # Partitions may come in any order; the examples must not.
-        lists.sort()
-        matrices[positive] = np.zeros((len(lists), len(words)), np.float32)
-        for row, at in enumerate(lists):
-            matrices[positive][row, at] = 1
-    fitted = np.array([train(matrices[True], matrices[False], min(max(prior, 0.001), 0.9), seed)
-                       for seed in range(CLASSIFIERS)])
-    return {w: fitted[:, i] for i, w in enumerate([*words, ""])}
+    positive = Counter(tuple(sorted(place[w] for w in r["words"])) for r in confirmed.select(
+        F.array_intersect("words", F.array(*map(F.lit, telling.words))).alias("words")).collect())
+
+    def rows(sets: Iterator[tuple]) -> Iterator[tuple]:
+        part = Counter(tuple(places) for (places,) in sets)
+        if part:
+            weights = train_part(positive, part, features, prior)
+            yield from ((i, w, part.total()) for i, w in enumerate(weights.tolist()))
+
+    parts = unlabelled.repartition(max(1, unlabelled.count() // PART))
+    size = F.col("size")
+    found = dict(map_rows(parts, ["places"], "place INT, weight DOUBLE, size BIGINT", rows, 4096)
+                 .groupBy("place").agg(F.sum(F.col("weight") * size) / F.sum(size)).collect())
+    return np.array([found[i] for i in range(features + 1)]).round(9)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's toxicity: ``doc_id``, ``held_out``, ``score`` and ``predicted``.
 
-    ``labels`` has ``doc_id`` and ``toxic``. Labels of held-out documents (fold
-    0 of the id's hash) are never read. ``score`` averages the classifiers'
-    probabilities; an empty or null text has the score of one without any
-    telling word. Repeated rows score alike.
+    ``labels`` has ``doc_id`` and ``toxic``. Only the toxic ones are read, and none
+    of held-out documents (fold 0 of the id's hash). ``score`` is the classifier's
+    probability; an empty or null text has the score of one without any telling
+    word. Repeated rows score alike. Without a toxic example, or a word that tells,
+    every document scores low.
     """
-    weights = fit(docs, labels)
-    bias = weights.pop("")
-    telling = frozenset(weights)
+    training = fold(F.col("doc_id")) != 0
+    confirmed = confirmed_words(docs, labels)
+    telling = telling_words(confirmed, docs.where(training))
+    place = {w: i for i, w in enumerate(telling.words)}
 
-    def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
+    def read(texts: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in texts:
-            total = bias + sum(weights[w] for w in sorted(telling & text_words(text)))
-            score = float(np.mean(1 / (1 + np.exp(-np.clip(total, -30, 30)))))
+            yield doc_id, sorted(place[w] for w in place.keys() & text_words(text)) if place else []
+
+    sets = map_rows(docs, ["doc_id", "text"], "doc_id BIGINT, places ARRAY<INT>", read, 2048)
+    weights = np.array([-3.0])
+    if place:
+        sets = stored(sets, "telling-words")
+        unlabelled = sets.where(training)
+        weights = fit(confirmed, unlabelled, telling)
+
+    def rows(found: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, places in found:
+            score = float(1 / (1 + np.exp(-np.clip(sum(weights[[*places, -1]]), -30, 30))))
             yield doc_id, score, int(score >= 0.5)
 
-    scored = map_rows(docs, ["doc_id", "text"], "doc_id BIGINT, score DOUBLE, predicted INT", rows, 2048)
+    scored = map_rows(sets, ["doc_id", "places"], "doc_id BIGINT, score DOUBLE, predicted INT", rows, 2048)
     return scored.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", "predicted")
