@@ -4,20 +4,25 @@ Three patterns find assigned credentials, cloud access keys and long
 hexadecimal strings. Values that follow a credential word in any other way are
 split into the cheapest sequence of known words, dates, repeats, keyboard walks
 and brute-force spans; a value that would take many guesses is a secret too.
-The known words are those that people build passwords from and the frequent words
-of the documents themselves, so "password is required" holds no secret.
+The known words are those that people build passwords from and the entries of a
+tokenizer's vocabulary, so "password is required" holds no secret. Both are fixed:
+what counts as a secret does not depend on the other documents.
 """
 
 from __future__ import annotations
 
+import base64
 import math
+import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickguard.llm.bpe import read_ranks
 from clickguard.llm.common import map_rows, with_text
 
 #: The patterns, by kind in the order of equal starts, with the group that is measured and its least length.
@@ -53,19 +58,18 @@ COMMON_WORDS = (
     "banana", "purple", "yellow", "silver", "golden", "diamond", "soccer", "hockey", "killer",
     "hunter", "ranger", "mustang", "ferrari", "starwars", "pokemon", "matrix", "ninja", "magic",
     "lucky", "happy", "black", "white", "green", "blue", "red", "the", "and", "for", "you", "my",
-    # What texts say about credentials, for documents too few to count words in.
+    # What texts say about credentials.
     "required", "invalid", "incorrect", "expired", "missing", "wrong", "correct", "valid", "needed", "optional",
     "empty", "stored", "encrypted", "protected", "disabled", "enabled", "unknown", "changed", "hidden", "unique",
     "necessary", "mandatory", "rejected", "accepted", "generated", "provided", "supported", "available",
     # Names that code assigns from, as in "token = getToken()".
     "token", "get", "set", "read", "load", "fetch", "value", "key", "name", "config", "env", "self", "this", "none", "null",
 )
-#: Words taken from the documents at most, the most frequent ones.
-VOCABULARY = 50_000
-#: A word of the vocabulary is in at least so many documents, and in one of so many.
-MIN_DOCUMENTS, RARITY = 5, 5_000
-#: Letters in such a word; shorter ones are as cheap by brute force.
-SHORTEST, LONGEST = 4, 24
+#: Letters in a word of the vocabulary, at least; shorter ones are as cheap by brute force.
+SHORTEST = 4
+#: A word is also known if it is made of at most so many vocabulary entries with so many letters each on average.
+#: Words of natural languages are; random letters need an entry for every two or so.
+PARTS, PART_LETTERS = 4, 3
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?\d\d(?:[-/.]?\d\d)?)?|\d\d?[-/.]\d\d?[-/.](?:19|20)?\d\d")
@@ -78,39 +82,53 @@ _PROSE = re.compile(r"([^\W\d_]+)(?:[-/'’]([^\W\d_]+))?[^\w\s]*")
 
 
 class Words:
-    """Known words with the guesses each takes, as a power of ten: common passwords, then ``frequent`` words."""
+    """Known words with the guesses each takes, as a power of ten: common passwords, then a ``vocabulary`` in its order.
 
-    def __init__(self, frequent: Iterable[str] = ()):
-        self.ranks = {word: math.log10(n + 2) for n, word in enumerate(frequent)}
+    Entries of the vocabulary that begin with a space are words, the others parts of words.
+    """
+
+    def __init__(self, vocabulary: Iterable[str] = ()):
+        entries = [entry.lower() for entry in vocabulary if entry.removeprefix(" ").isalpha()]
+        words = dict.fromkeys(entry[1:] for entry in entries if entry[0] == " " and len(entry) > SHORTEST)
+        self.ranks = {word: math.log10(n + 2) for n, word in enumerate(words)}
         for n, word in enumerate(COMMON_WORDS):
             self.ranks[word] = min(math.log10(n + 2), self.ranks.get(word, math.inf))
         self.longest = max(map(len, self.ranks))
+        self.parts = {entry.removeprefix(" ") for entry in entries}
+        self.longest_part = max(map(len, self.parts), default=0)
+
+    def knows(self, word: str) -> bool:
+        """Whether ``word`` is short, known, or made of few parts."""
+        if len(word) < SHORTEST or word in self.ranks:
+            return True
+        most = min(PARTS, len(word) // PART_LETTERS)
+        ends = {0}
+        for _ in range(most):
+            ends = {end for start in ends for end in range(start + 1, min(start + self.longest_part, len(word)) + 1)
+                    if word[start:end] in self.parts}
+            if len(word) in ends:
+                return True
+        return False
 
     def is_prose(self, value: str) -> bool:
         """Whether ``value`` is a known word, or two in one like "case-sensitive", with any punctuation after it."""
         match = _PROSE.fullmatch(value.lower())
-        return match is not None and all(
-            word is None or len(word) < SHORTEST or word in self.ranks for word in match.groups())
+        return match is not None and all(word is None or self.knows(word) for word in match.groups())
 
 
 COMMON = Words()
 
 
-def frequent_words(docs: DataFrame) -> list[str]:
-    """The words that most documents hold, the most frequent first.
+@lru_cache(maxsize=2)
+def vocabulary_words(ranks: bytes) -> Words:
+    """The known words with those of a rank file's content; a worker keeps them from one task to the next."""
+    entries = (base64.b64decode(line.split()[0]) for line in ranks.splitlines())
+    return Words(entry.decode("utf-8", "ignore") for entry in entries)
 
-    Values after credential words don't count: a password in many copies of a
-    document must not become a known word.
-    """
-    least = max(MIN_DOCUMENTS, docs.count() // RARITY)
-    text = F.lower("text")
-    hinted = reduce(Column.__or__, (text.contains(hint) for hint in HINTS))
-    text = F.when(hinted, F.regexp_replace(text, "(?iu)" + CONTEXT.pattern, " ")).otherwise(text)
-    counts = (docs.select(F.explode(F.array_distinct(F.split(text, r"[^\p{L}]+"))).alias("word"))
-              .where(F.length("word").between(SHORTEST, LONGEST)).groupBy("word").count()
-              .where(F.col("count") >= least))
-    found = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    return [r["word"] for r in found.collect()]
+
+def _sent(docs: DataFrame, ranks_path: str | None) -> Broadcast:
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return docs.sparkSession.sparkContext.broadcast(read_ranks(path))
 
 
 def _alphabet(char: str) -> float:
@@ -206,12 +224,16 @@ def find_secrets(text: str | None, words: Words = COMMON) -> list[tuple[str, int
     return sorted(found, key=lambda f: (f[1], order.index(f[0])))
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the arrays ``kinds``, ``starts``, ``ends`` and ``guesses`` of each document's secrets."""
-    frequent = frequent_words(docs)
+def scan(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``doc_id`` and the arrays ``kinds``, ``starts``, ``ends`` and ``guesses`` of each document's secrets.
+
+    ``ranks_path`` is a tokenizer's rank file on the driver, by default one for many
+    languages under ``TOKENIZER_DIR``; its content, a fixed size, goes to the executors.
+    """
+    ranks = _sent(docs, ranks_path)
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
-        words = Words(frequent)
+        words = vocabulary_words(ranks.value)
         for doc_id, text in texts:
             found = find_secrets(text, words)
             yield (doc_id, *([f[k] for f in found] for k in range(4)))
@@ -236,7 +258,8 @@ def redacted(text: str | None, words: Words = COMMON) -> str | None:
     return "".join([*out, text[at:]]) if out else text
 
 
-def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with marks in place of the secrets in their texts."""
-    words = Words(frequent_words(docs))
-    return with_text(docs, F.udf(lambda text: redacted(text, words), "string", useArrow=True)("text"))
+def redact(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``docs`` with marks in place of the secrets in their texts; ``ranks_path`` is as for :func:`scan`."""
+    ranks = _sent(docs, ranks_path)
+    marked = F.udf(lambda text: redacted(text, vocabulary_words(ranks.value)), "string", useArrow=True)
+    return with_text(docs, marked("text"))
