@@ -15,6 +15,7 @@ import base64
 import math
 import os
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -81,6 +82,10 @@ _NEXT |= {(b, a) for a, b in _NEXT}
 _PROSE = re.compile(r"([^\W\d_]+)(?:[-/'’]([^\W\d_]+))?[^\w\s]*")
 
 
+def _without_accents(word: str) -> str:
+    return word if word.isascii() else "".join(c for c in unicodedata.normalize("NFKD", word) if c.isalpha())
+
+
 class Words:
     """Known words with the guesses each takes, as a power of ten: common passwords, then a ``vocabulary`` in its order.
 
@@ -94,13 +99,14 @@ class Words:
         for n, word in enumerate(COMMON_WORDS):
             self.ranks[word] = min(math.log10(n + 2), self.ranks.get(word, math.inf))
         self.longest = max(map(len, self.ranks))
-        self.parts = {entry.removeprefix(" ") for entry in entries}
+        self.parts = {_without_accents(entry.removeprefix(" ")) for entry in entries}
         self.longest_part = max(map(len, self.parts), default=0)
 
     def knows(self, word: str) -> bool:
-        """Whether ``word`` is short, known, or made of few parts."""
+        """Whether ``word`` is short, known, or made of few parts, whatever its accents."""
         if len(word) < SHORTEST or word in self.ranks:
             return True
+        word = _without_accents(word)
         most = min(PARTS, len(word) // PART_LETTERS)
         ends = {0}
         for _ in range(most):
