@@ -9,7 +9,8 @@ another look at the text.
 
 Shards first report hashes of their words and pairs. Only words and pairs that are
 frequent in the whole corpus are extended further and named in full; their exact
-counts are then summed over the shards.
+counts are then summed over the shards. Names travel in compressed lists, one for
+each section of their hashes.
 """
 
 from __future__ import annotations
@@ -203,15 +204,29 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = LEAST) -> tupl
                 first = longer.words[:, 0] * index.n_words + longer.words[:, 1]
                 found.append(longer.where(np.isin(first, known)))
             for phrases in found:
-                size = phrases.words.shape[1]
+                section = _hashes(phrases, own) // ((1 << tallies.BITS) // n_sections)
+                phrases = phrases.where(np.argsort(section, kind="stable"))
+                ends = np.cumsum(np.bincount(section, minlength=n_sections))[:n_sections]
                 columns = [pa.array(names[c], pa.string()) for c in phrases.words.T]
-                texts = pc.binary_join_element_wise(*columns, " ").to_pylist()
-                for phrase, count in zip(texts, phrases.counts.tolist()):
-                    yield lang, phrase, size, count
+                lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32),
+                                                 pc.binary_join_element_wise(*columns, " "))
+                for k, (listed, counts) in enumerate(zip(pc.binary_join(lists, "\n"), np.split(phrases.counts, ends))):
+                    if len(counts):
+                        yield (lang, phrases.words.shape[1], k, tallies.squeeze(listed.as_py().encode()),
+                               tallies.pack(counts))
+
+    def add(key: tuple, rows: pa.Table) -> pa.Table:
+        lists = [pc.split_pattern(pa.scalar(tallies.expand(x).decode()), "\n").values for x in rows["phrases"].to_pylist()]
+        counts = np.concatenate([tallies.unpack(x) for x in rows["counts"].to_pylist()])
+        sums = pa.table({"phrase": pa.chunked_array(lists), "count": counts}).group_by("phrase").aggregate([("count", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["count_sum"], least))
+        lang, size = (pa.repeat(k, len(sums)) for k in key[:2])
+        return pa.table({"lang": lang, "phrase": sums["phrase"], "size": size, "count": sums["count_sum"]})
 
     found = map_blocks(shards.join(totals, "block"), ["lang", "words", "vocabulary", "answers"],
-                       "lang STRING, phrase STRING, size INT, count BIGINT", name, 4096)
-    counts = found.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+                       "lang STRING, size INT, section BIGINT, phrases BINARY, counts BINARY", name, 16)
+    counts = found.groupBy("lang", "size", "section").applyInArrow(
+        add, "lang STRING, phrase STRING, size INT, count BIGINT")
     return stored(counts, "phrases"), shards.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
