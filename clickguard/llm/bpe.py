@@ -29,7 +29,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: Entries that a memo holds before it starts anew.
 MEMO = 600_000
 #: Bytes that are merged directly, and ids that are decoded at once.
-LEAF = 16
+LEAF = 2
 DECODE_LEAF = 65_536
 
 _NEVER = 1 << 62
