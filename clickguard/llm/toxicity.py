@@ -102,31 +102,35 @@ def telling_words(confirmed: DataFrame, unlabelled: DataFrame) -> Telling:
     return Telling([words[i] for i in chosen], float(np.clip(prior, 0.001, 0.9)))
 
 
-def loss(weights: np.ndarray, rows: np.ndarray, shares: np.ndarray, toxic: bool) -> tuple[float, np.ndarray]:
-    """The mean logistic loss of rows taken as toxic or as clean, and its gradient."""
+def loss(weights: np.ndarray, rows: np.ndarray, shares: np.ndarray, toxic: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The mean logistic loss of rows taken as toxic or as clean, and its gradient.
+
+    ``weights`` and ``shares`` may have a column for each of several classifiers.
+    """
     sign = -1 if toxic else 1
     scores = sign * (rows @ weights)
-    return shares @ np.logaddexp(0, scores), sign * (rows.T @ (shares / (1 + np.exp(-scores))))
+    return (shares * np.logaddexp(0, scores)).sum(axis=0), sign * (rows.T @ (shares / (1 + np.exp(-scores))))
 
 
 def train(positive: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray], prior: float,
           steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
     """Weights, the bias last, that minimise the non-negative positive-unlabelled risk.
 
-    Examples are distinct rows, which end in a 1 for the bias, and their shares. The
+    Examples are distinct rows, which end in a 1 for the bias, and their shares, with
+    a column for each classifier; the weights have the same columns. The
     risk is ``prior`` times the loss of positives as toxic, plus the loss on clean
     documents: that of the unlabelled ones as clean less ``prior`` times that of the
     positives as clean. The latter can't be negative in truth; where the estimate
     is, the step goes the other way.
     """
-    weights = np.zeros(positive[0].shape[1])
+    mean = positive[0].T @ positive[1]
+    weights = np.zeros_like(mean)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        _, toxic = loss(weights, *positive, True)
         less, less_slope = loss(weights, *positive, False)
         clean, slope = loss(weights, *unlabelled, False)
-        slope -= prior * less_slope
-        gradient = prior * toxic + slope if clean >= prior * less else -slope
+        # A row's losses as toxic and as clean differ by its score, so those of the positives cancel out but for that.
+        gradient = np.where(clean >= prior * less, slope - prior * mean, prior * less_slope - slope)
         gradient[:-1] += decay * weights[:-1]
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
@@ -138,19 +142,19 @@ def train(positive: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray,
 
 def train_part(positive: Counter, unlabelled: Counter, features: int, prior: float) -> np.ndarray:
     """The mean weights of classifiers trained on resampled examples, given as counted sets of features."""
-    def resampled(sets: Counter, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(0)
+
+    def resampled(sets: Counter) -> tuple[np.ndarray, np.ndarray]:
         # Most examples have the same few words or none: equal ones are one row with a share.
         ordered = sorted(sets)
         counts = np.array([sets[s] for s in ordered])
-        times = rng.multinomial(counts.sum(), counts / counts.sum())
         rows = np.zeros((len(ordered), features + 1))
         rows[:, -1] = 1
         for row, places in zip(rows, ordered):
             row[list(places)] = 1
-        return rows[times > 0], times[times > 0] / times.sum()
+        return rows, rng.multinomial(counts.sum(), counts / counts.sum(), CLASSIFIERS).T / counts.sum()
 
-    seeds = map(np.random.default_rng, range(CLASSIFIERS))
-    return np.mean([train(resampled(positive, rng), resampled(unlabelled, rng), prior) for rng in seeds], axis=0)
+    return train(resampled(positive), resampled(unlabelled), prior).mean(axis=1)
 
 
 def fit(confirmed: DataFrame, unlabelled: DataFrame, telling: Telling) -> np.ndarray:
