@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from clickguard.functions.json import parse_event, parse_event_lenient
+from clickguard.functions.json import parse_event, parse_event_lenient, with_event
 from clickguard.functions.network import is_valid_ip, subnet
 from clickguard.functions.text import strip_control
 from clickguard.sources import logs, sinks, topic
@@ -165,3 +165,10 @@ def test_lenient_records_mark_null_values(spark):
               "timestamp TIMESTAMP, timestampType INT")
     got = {r["offset"]: (r["ok"], r["ip"], r["unix_time"]) for r in topic.lenient_records(recs).collect()}
     assert got == {0: (False, None, None), 2: (True, "a", 0), 3: (False, None, None)}
+
+
+def test_a_filter_on_parsed_fields_does_not_parse_again(spark):
+    lines = spark.createDataFrame([('{"event": "view", "ip": "a", "unix_time": 1}',)], "text STRING")
+    usable = with_event(lines, "text").where("e.ok AND e.event = 'view' AND e.ip IS NOT NULL")
+    assert usable.count() == 1
+    assert usable._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
