@@ -6,7 +6,7 @@ import pytest
 
 from clickguard.operators import rules
 from clickguard.operators.events import detector_events
-from tests.helpers import events
+from tests.helpers import BASE, events
 
 
 def _one_ip(spark, spec):
@@ -74,3 +74,30 @@ def test_detector_events_filter_types_exactly(spark):
             (4, 0, 1, None, "view", 0), (5, 0, 1, "a", None, 0), (6, 0, 1, " a", "view", 0)]
     got = sorted(r["seq"] for r in detector_events(events(spark, rows)).collect())
     assert got == [1, 6]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("flags", [
+    lambda df: rules.request_rate(df, 5, 600, 30),
+    lambda df: rules.category_spread_sliding(df, 5),
+    lambda df: rules.category_spread_sliding_exact(df, 5),
+])
+def test_only_sliding_windows_over_the_limit_become_rows(spark, flags):
+    made_rows_from = _plan(flags(_one_ip(spark, [(0, 1)]))).split("Generate explode(sequence")
+    assert len(made_rows_from) == 2
+    assert "Filter" not in made_rows_from[0] and "> 5" in made_rows_from[1]
+
+
+def test_sliding_sums_equal_a_count_of_each_window(spark):
+    spec = [(t * 7 % 2000 + (4000 if t % 5 == 0 else 0), t % 9 or None) for t in range(300)]
+    found = {r["w_us"] // 1_000_000 - BASE: (r["events"], r["pairs"])
+             for r in rules.sliding_measures(_one_ip(spark, spec)).collect()}
+    expected = {}
+    for start in range(-570, 6000, 30):
+        inside = [(t // 30, c) for t, c in spec if start <= t < start + 600]
+        if inside:
+            expected[start] = (len(inside), len(set(inside)))
+    assert found == expected
