@@ -51,16 +51,13 @@ def rule_agreement_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     The rate and category rules count; a flag belongs to the hour in which its
     window starts.
     """
-    events = detector_events(click_events(spark, data_dir), ["ip", "category_id", "timestamp"])
-    found = {
-        False: (rules.request_rate(events), rules.category_spread(events)),
-        True: (rules.request_rate(events, slide_seconds=DEFAULTS.slide_seconds),
-               rules.category_spread_sliding(events)),
-    }
-    hour = bucket_start_us("window_start", 3600).alias("hour")
-    flags = [f.select(hour, "ip", F.lit(not sliding).alias("tumbling"), F.lit(sliding).alias("sliding"))
-             for sliding, frames in found.items() for f in frames]
-    merged = flags[0].union(flags[1]).union(flags[2]).union(flags[3])
+    events = detector_events(click_events(spark, data_dir), ["ip", "category_id", "event", "timestamp"])
+    rate = F.col("events") > DEFAULTS.request_limit
+    hour = F.col("w_us") - F.pmod("w_us", F.lit(3600 * _US))
+    tumbling = window_measures(events).where(rate | (F.col("categories") > DEFAULTS.category_limit))
+    sliding = rules.sliding_measures(events).where(rate | (F.col("pairs") > DEFAULTS.category_limit))
+    merged = tumbling.select(hour.alias("hour"), "ip", F.lit(True).alias("tumbling"), F.lit(False).alias("sliding")).union(
+        sliding.select(hour.alias("hour"), "ip", F.lit(False).alias("tumbling"), F.lit(True).alias("sliding")))
     by_ip = merged.groupBy("hour", "ip").agg(F.max("tumbling").alias("tumbling"), F.max("sliding").alias("sliding"))
     return by_ip.groupBy("hour").agg(
         F.count_if("tumbling").alias("tumbling"), F.count_if("sliding").alias("sliding"),
