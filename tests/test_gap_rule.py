@@ -117,3 +117,11 @@ def test_hot_address_split_by_minute_matches_whole_history(spark):
     split = {r["seq"]: r["gap"] for r in click_view_gaps(df, (), 60).collect()}
     assert whole == split
     assert max(g for g in whole.values() if g is not None) > 60
+
+
+def test_largest_gaps_come_from_one_pass(spark):
+    rows = events(spark, [(0, 0, 1, "a", "click", 0), (1, 10, 1, "a", "view", 0), (2, 300, 1, "a", "view", 0),
+                          (3, 5, 1, "b", "view", 0)])
+    found = max_gaps(rows, (), None)
+    assert {r["ip"]: r["max_gap"] for r in found.collect()} == {"a": 300, "b": None}
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
