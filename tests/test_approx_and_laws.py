@@ -6,10 +6,11 @@ import math
 
 from pyspark.sql import functions as F
 
-from clickguard.operators.events import detector_events
+from clickguard.operators.events import dedup_deliveries, detector_events
 from clickguard.operators.gaps import click_view_gaps
 from clickguard.plans import approx, classifier, detection, labels, reports
 from clickguard.sources.tables import click_events
+from tests.helpers import events
 
 
 def _events(spark, d, *cols):
@@ -139,3 +140,12 @@ def test_sketched_categories_count_null_once(spark):
     rows = [(i, i, c, "a", "view", i) for i, c in enumerate([1, 2, 2, None, None, 3])]
     got = events(spark, rows).agg(approx_distinct_with_null("category_id").alias("n")).first()["n"]
     assert got == 4
+
+
+def test_repeats_are_looked_for_after_the_shuffle(spark):
+    rows = events(spark, [(1, 0, 1, "a", "click", 0), (1, 0, 1, "a", "click", 0), (2, None, None, None, None, 0)])
+    found = dedup_deliveries(rows)
+    assert sorted(r["seq"] for r in found.collect()) == [1, 2]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # A plan lists its last step first.
+    assert plan.rindex("Aggregate") < plan.index("REPARTITION_BY_COL")
