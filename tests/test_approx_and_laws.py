@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickguard.operators.events import dedup_deliveries, detector_events
 from clickguard.operators.gaps import click_view_gaps
-from clickguard.plans import approx, classifier, detection, labels, reports
+from clickguard.plans import approx, classifier, detection, ingest, labels, reports
 from clickguard.sources.tables import click_events
 from tests.helpers import events
 
@@ -149,3 +149,12 @@ def test_repeats_are_looked_for_after_the_shuffle(spark):
     plan = found._jdf.queryExecution().sparkPlan().toString()
     # A plan lists its last step first.
     assert plan.rindex("Aggregate") < plan.index("REPARTITION_BY_COL")
+
+
+def _compares_after_shuffle(found):
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    return plan.rindex("Aggregate") < plan.index("REPARTITION_BY_COL")
+
+
+def test_published_events_are_shuffled_before_repeats_go(spark, sf0001):
+    assert _compares_after_shuffle(ingest.topic_event_sink(spark, sf0001))
