@@ -158,3 +158,7 @@ def _compares_after_shuffle(found):
 
 def test_published_events_are_shuffled_before_repeats_go(spark, sf0001):
     assert _compares_after_shuffle(ingest.topic_event_sink(spark, sf0001))
+
+
+def test_estimated_categories_shuffle_events_before_repeats_go(spark, sf0001):
+    assert _compares_after_shuffle(approx.approx_category_spread(spark, sf0001))
