@@ -125,3 +125,12 @@ def test_largest_gaps_come_from_one_pass(spark):
     found = max_gaps(rows, (), None)
     assert {r["ip"]: r["max_gap"] for r in found.collect()} == {"a": 300, "b": None}
     assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_largest_gaps_of_whole_histories_sort_the_events_once(spark):
+    rows = events(spark, [(0, 0, 1, "a", "click", 0), (1, 70, 1, "a", "view", 0), (2, 110, 1, "a", "view", 0),
+                          (3, 115, 1, "a", "click", 0), (4, 400, 1, "a", "view", 0), (5, 5, 1, "b", "view", 0)])
+    found = max_gaps(rows, (), 60)
+    assert {r["ip"]: r["max_gap"] for r in found.collect()} == {"a": 285, "b": None}
+    assert max_gaps(rows.where("seq < 4"), (), 60).where("ip = 'a'").first()["max_gap"] == 110
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
