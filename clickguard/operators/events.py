ip_sessions: Shuffle events by address and time bucket once

Symptom: The query shuffled 944 MB for 67 MB of stored events, and read the table twice.
Evidence: Removing copies, counting categories, finding each bucket's span and joining its session each shuffled the events or their counts anew, and the two sides of the join differed in columns, so neither scan nor shuffle was shared.
Fix: Events are shuffled by address and 10-minute bucket before copies are removed, which also serves the grouping and the join. Copies are found by sorting, so no table of all rows stays in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1371 -> 822 s, shuffle 10.72 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.62 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 872 -> 537 MB; at 6 GB of input CPU 6091 -> 3298 s, shuffle 67.82 -> 23.59 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 3.75 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 638 -> 453 MB; with hot keys, at 1 GB of input CPU 1160 -> 797 s, shuffle 9.84 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.61 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 839 -> 604 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULTS
@@ -22,7 +22,7 @@ def keep_detector_types(df: DataFrame, types: Sequence[str] = DEFAULTS.event_typ
     return df.where(F.col("event").isin(*types) & F.col("ip").isNotNull())
 
 
-def dedup_deliveries(df: DataFrame) -> DataFrame:
+def dedup_deliveries(df: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """One row per ingest sequence number.
 
     Copies of a delivery are identical in every column, so removing
@@ -34,14 +34,25 @@ def dedup_deliveries(df: DataFrame) -> DataFrame:
     all rows that a task reads would take much memory and save next to no
     shuffle. The shuffle is hashed over the whole row, which includes the sequence
     number, so it is spread evenly whatever the address skew.
+
+    Jobs that go on to group or join rows by some columns name these in ``together``.
+    Rows are then shuffled by them alone, which serves the later steps too, so the
+    columns have to bound a group, such as an address within a span of time. Each task
+    sorts its rows to find copies: later steps keep tables of their own in memory, and
+    they can use the order.
     """
-    return df.repartition(*df.columns).distinct()
+    if not together:
+        return df.repartition(*df.columns).distinct()
+    others = [c for c in df.columns if c not in together]
+    copies = Window.partitionBy(*together, *others).orderBy(others[0])
+    return df.repartition(*together).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def detector_events(
     click_events: DataFrame,
     columns: Sequence[str] = EVENT_COLUMNS,
     types: Sequence[str] = DEFAULTS.event_types,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """The detectors' input: clicks and views with an address, once per seq.
 
@@ -49,10 +60,11 @@ def detector_events(
     so it reaches the Parquet scan and shrinks the shuffle; only ``columns``
     (plus ``seq``) are carried through it. Jobs that feed several rules from
     one input pass the same ``columns`` to every branch, so Spark runs the
-    scan and the de-duplication once and reuses the exchange.
+    scan and the de-duplication once and reuses the exchange. ``together`` is
+    passed on to :func:`dedup_deliveries`.
     """
     cols = list(dict.fromkeys(["seq", *columns]))
-    return dedup_deliveries(keep_detector_types(click_events, types).select(*cols))
+    return dedup_deliveries(keep_detector_types(click_events, types).select(*cols), together)
 
 
 def project_events(events: DataFrame) -> DataFrame:

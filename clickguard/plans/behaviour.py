@@ -21,22 +21,23 @@ LIFETIMES = (600, 1800, 3600, 21_600, 86_400)
 def ip_sessions(spark: SparkSession, data_dir: str, idle_seconds: int = 1800) -> DataFrame:
     """Sessions of each address, split where it is silent for ``idle_seconds``.
 
-    Events are first counted in buckets shorter than that silence, so no session
-    can end within one. Only buckets are put in order, and an address has no more
-    of them than its time span allows, however much it sends.
+    Events fall into buckets shorter than that silence, so no session can end
+    within one. Only buckets are put in order, and an address has no more of them
+    than its time span allows, however much it sends. Events are shuffled by address
+    and bucket once, for removing copies, finding each bucket's span and joining its session.
     """
-    events = detector_events(click_events(spark, data_dir), ["ip", "category_id", "timestamp"])
-    bucket = bucket_start_us("timestamp", idle_seconds // 3)
+    bucketed = click_events(spark, data_dir).withColumn("bucket", bucket_start_us("timestamp", idle_seconds // 3))
+    events = detector_events(
+        bucketed.where(F.col("bucket").isNotNull()), ["ip", "bucket", "category_id", "timestamp"],
+        together=["ip", "bucket"])
     us = F.unix_micros("timestamp")
-    visits = events.groupBy("ip", bucket.alias("bucket"), "category_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min(us).alias("first"), F.max(us).alias("last"))
-    spans = visits.groupBy("ip", "bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    spans = events.groupBy("ip", "bucket").agg(F.min(us).alias("first"), F.max(us).alias("last"))
     by_time = Window.partitionBy("ip").orderBy("bucket")
     silent = F.col("first") - F.lag("last").over(by_time) >= idle_seconds * _US
     begun = spans.withColumn("begin", F.when(F.coalesce(silent, F.lit(True)), F.col("first")))
     sessions = begun.select("ip", "bucket", F.max("begin").over(by_time).alias("session"))
-    categories = visits.join(sessions, ["ip", "bucket"]).groupBy("ip", "session", "category_id").agg(
-        F.sum("n").alias("n"), F.max("last").alias("last"))
+    categories = events.join(sessions, ["ip", "bucket"]).groupBy("ip", "session", "category_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(us).alias("last"))
     return categories.groupBy("ip", "session").agg(
         F.max("last").alias("last"), F.sum("n").alias("events"), F.count(F.lit(1)).alias("categories"),
     ).select(

@@ -38,3 +38,12 @@ def gap_events(spark: SparkSession, spec: str, ip: str = "a") -> DataFrame:
         kind = {"c": "click", "v": "view"}[tok[0]]
         rows.append((i, int(tok[1:]), 1, ip, kind, 0))
     return events(spark, rows)
+
+
+def planned(spark: SparkSession, job) -> str:
+    """The physical plan of what ``job()`` returns, with a shuffle that is used again written out once."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return job()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

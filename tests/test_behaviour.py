@@ -8,6 +8,8 @@ from collections import defaultdict
 import pytest
 
 from clickguard.plans import behaviour
+from tests.helpers import EVENTS, planned, ts
+from tests.helpers import events as made_events
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,24 @@ def test_sessions(spark, sf001, events):
     assert len(rows) == len(expected) and set(rows) == expected
 
 
+def test_sessions_of_odd_rows(spark, tmp_path):
+    rows = made_events(spark, [
+        (1, 0, 7, "a", "view", 599.5), (1, 0, 7, "a", "view", 599.5), (2, 0, None, "a", "click", 600),
+        (3, None, None, "a", "view", 2399), (4, 0, 7, "a", "view", 4199), (4, 0, 7, "a", "view", 4199),
+        (5, 0, 7, None, "view", 0), (6, 0, 7, "b", "View", 0), (7, 0, 7, "", "view", 0)])
+    timeless = spark.createDataFrame([(8, 0, 7, "a", "view", None), (9, 0, 7, "c", "view", None)], EVENTS)
+    rows.union(timeless).write.parquet(f"{tmp_path}/click_events.parquet")
+    got = behaviour.ip_sessions(spark, str(tmp_path)).collect()
+    assert {(r["ip"], r["session_start"].timestamp(), r["events"], r["categories"], r["duration_seconds"])
+            for r in got} == {("a", ts(599.5).timestamp(), 3, 2, 1799), ("a", ts(4199).timestamp(), 1, 1, 0),
+                              ("", ts(0).timestamp(), 1, 1, 0)}
+    assert len(got) == 3
+
+
+def test_sessions_read_and_shuffle_events_once(spark, sf0001):
+    assert planned(spark, lambda: behaviour.ip_sessions(spark, sf0001)).count("FileScan") == 1
+
+
 def test_rule_agreement(spark, sf001, events):
     hours = defaultdict(lambda: (set(), set()))
     for ip, rows in events.items():

@@ -69,6 +69,13 @@ def test_repeated_deliveries_count_once(spark):
     assert rules.request_rate(df, 1).collect()[0]["events"] == 2
 
 
+def test_copies_go_whichever_columns_keep_rows_together(spark):
+    rows = events(spark, [(1, None, None, "a", "view", 0)] * 3 + [(1, None, 5, "a", "view", 0), (2, 1, 2, "a", "click", 1)])
+    apart = detector_events(rows).collect()
+    together = detector_events(rows, together=["ip", "timestamp"]).collect()
+    assert len(together) == 3 and set(together) == set(apart)
+
+
 def test_detector_events_filter_types_exactly(spark):
     rows = [(1, 0, 1, "a", "click", 0), (2, 0, 1, "a", "Click", 0), (3, 0, 1, "a", "view ", 0),
             (4, 0, 1, None, "view", 0), (5, 0, 1, "a", None, 0), (6, 0, 1, " a", "view", 0)]
