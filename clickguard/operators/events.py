detect_bots_sliding: Shuffle events by address and slice once

Symptom: The query shuffled 648 MB for 67 MB of stored events.
Evidence: Events were shuffled by whole rows to remove copies, by address and slice to find gaps, and as counts per category and per slice for the rate and category rules, though all these steps look at one address's slice at a time.
Fix: Events are shuffled by address and slice before copies are removed, and carry the start of their slice instead of their exact time. All steps on a slice use that shuffle. As they share tasks, there are twice as many of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1207 -> 991 s, shuffle 7.42 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 6208 -> 4071 s, shuffle 46.92 -> 17.66 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.30 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 1217 -> 883 s, shuffle 6.86 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULTS
+from clickguard.functions.time import bucket_start_us
 
 EVENT_COLUMNS = ("seq", "unix_time", "category_id", "ip", "event", "timestamp")
 
@@ -22,7 +23,15 @@ def keep_detector_types(df: DataFrame, types: Sequence[str] = DEFAULTS.event_typ
     return df.where(F.col("event").isin(*types) & F.col("ip").isNotNull())
 
 
-def dedup_deliveries(df: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+def in_slices(events: DataFrame, slice_seconds: int = DEFAULTS.slide_seconds) -> DataFrame:
+    """Adds ``s_us``, the start of each event's arrival slice in epoch microseconds, unless it is there.
+
+    Events that were shuffled by their slices bring it along.
+    """
+    return events if "s_us" in events.columns else events.withColumn("s_us", bucket_start_us("timestamp", slice_seconds))
+
+
+def dedup_deliveries(df: DataFrame, together: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """One row per ingest sequence number.
 
     Copies of a delivery are identical in every column, so removing
@@ -39,13 +48,15 @@ def dedup_deliveries(df: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     Rows are then shuffled by them alone, which serves the later steps too, so the
     columns have to bound a group, such as an address within a span of time. Each task
     sorts its rows to find copies: later steps keep tables of their own in memory, and
-    they can use the order.
+    they can use the order, which is that of ``together`` and the other columns. With many
+    such steps, more ``partitions`` than the session's keep a task's memory down.
     """
     if not together:
         return df.repartition(*df.columns).distinct()
     others = [c for c in df.columns if c not in together]
     copies = Window.partitionBy(*together, *others).orderBy(others[0])
-    return df.repartition(*together).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    dealt = df.repartition(partitions, *together) if partitions else df.repartition(*together)
+    return dealt.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def detector_events(
@@ -53,6 +64,7 @@ def detector_events(
     columns: Sequence[str] = EVENT_COLUMNS,
     types: Sequence[str] = DEFAULTS.event_types,
     together: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
     """The detectors' input: clicks and views with an address, once per seq.
 
@@ -60,11 +72,11 @@ def detector_events(
     so it reaches the Parquet scan and shrinks the shuffle; only ``columns``
     (plus ``seq``) are carried through it. Jobs that feed several rules from
     one input pass the same ``columns`` to every branch, so Spark runs the
-    scan and the de-duplication once and reuses the exchange. ``together`` is
-    passed on to :func:`dedup_deliveries`.
+    scan and the de-duplication once and reuses the exchange. ``together`` and
+    ``partitions`` are passed on to :func:`dedup_deliveries`.
     """
-    cols = list(dict.fromkeys(["seq", *columns]))
-    return dedup_deliveries(keep_detector_types(click_events, types).select(*cols), together)
+    cols = columns if "seq" in columns else ["seq", *columns]
+    return dedup_deliveries(keep_detector_types(click_events, types).select(*cols), together, partitions)
 
 
 def project_events(events: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULTS
-from clickguard.functions.time import bucket_start_us
+from clickguard.operators.events import in_slices
 
 # Bucket length, in seconds of client time, for whole-history gaps.
 DEFAULT_GAP_BUCKET_SECONDS = 60
@@ -184,12 +184,11 @@ def slice_gap_rule(
 ) -> DataFrame:
     """Gap rule within each (ip, arrival slice): ``ip, s_us, max_gap, flagged``.
 
-    ``events`` needs ``timestamp`` besides the gap columns; ``s_us`` is the
+    ``events`` needs ``timestamp`` or ``s_us`` besides the gap columns; ``s_us`` is the
     slice start in epoch microseconds. A slice bounds its group, so each is
     ordered in one task.
     """
-    sliced = events.withColumn("s_us", bucket_start_us("timestamp", slice_seconds))
-    return max_gaps(sliced, ["s_us"], bucket_seconds=None).select(
+    return max_gaps(in_slices(events, slice_seconds), ["s_us"], bucket_seconds=None).select(
         "ip", "s_us", "max_gap",
         gap_verdict(F.col("max_gap"), max_gap_seconds).alias("flagged"),
     )

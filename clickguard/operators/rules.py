@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULTS
 from clickguard.functions.time import bucket_start_us
+from clickguard.operators.events import in_slices
 
 _US = 1_000_000
 
@@ -211,9 +212,8 @@ def slice_measures(events: DataFrame, slide_seconds: int = DEFAULTS.slide_second
 
     One aggregation per (ip, slice, category) feeds both measures.
     """
-    per_category = events.groupBy(
-        "ip", bucket_start_us("timestamp", slide_seconds).alias("s_us"), "category_id"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    per_category = in_slices(events, slide_seconds).groupBy("ip", "s_us", "category_id").agg(
+        F.count(F.lit(1)).alias("n"))
     return per_category.groupBy("ip", "s_us").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("c"))
 
 

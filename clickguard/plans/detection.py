@@ -14,7 +14,7 @@ from clickguard.config import DEFAULTS
 from clickguard.functions.time import bucket_start_us
 from clickguard.operators import gaps as gap_ops
 from clickguard.operators import rules
-from clickguard.operators.events import detector_events
+from clickguard.operators.events import detector_events, in_slices
 from clickguard.operators.measures import ip_rule_flags, window_measures
 from clickguard.operators.timelines import ip_timelines as build_timelines
 from clickguard.sources.tables import click_events
@@ -137,9 +137,13 @@ def detect_bots_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses blocked by the sliding rules or the per-slice gap rule, and when first.
 
     The rate and category rules share one pass over each address's slices, and
-    all offending windows and slices are reduced to one row per address.
+    all offending windows and slices are reduced to one row per address. Events are
+    shuffled by address and slice once, for removing copies, counting and finding gaps;
+    as these steps share tasks, each gets half as many rows as usual.
     """
-    events = _events(spark, data_dir, "ip", "unix_time", "category_id", "event", "timestamp")
+    events = detector_events(
+        in_slices(click_events(spark, data_dir)), ["ip", "s_us", "unix_time", "seq", "category_id", "event"],
+        together=["ip", "s_us"], partitions=2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     by_rate = F.col("events") > DEFAULTS.request_limit
     by_categories = F.col("pairs") > DEFAULTS.category_limit
     windows = rules.trailing_measures(events).where(by_rate | by_categories).select(

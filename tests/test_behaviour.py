@@ -105,3 +105,29 @@ def test_sliding_detector(spark, sf001, events):
         assert bool(starts) == bool(found and (found["by_rate"] or found["by_categories"]))
         if starts and not found["by_gap"]:
             assert found["first_flag"].timestamp() == min(starts)
+
+
+def test_sliding_detector_on_odd_rows(spark, tmp_path):
+    from clickguard.plans.detection import detect_bots_sliding
+
+    pair = [(1, 0, 1, "calm", "click", 0), (2, 1, 1, "calm", "view", 1)]
+    rows = made_events(spark, [
+        *pair * 150,
+        *((n, 0, None, "busy", "click", 29) for n in range(10, 210)), (210, 5, None, "busy", "view", 29), (210, 5, None, "busy", "view", 29),
+        *((300 + n, n % 2, n // 2, "wide", ("click", "view")[n % 2], 30) for n in range(12)),
+        (400, None, 1, "late", "click", 60), (401, 9, 1, "late", "view", 61), (402, 9, 1, None, "view", 61)])
+    timeless = spark.createDataFrame([(500, 0, 7, "none", "view", None)], EVENTS)
+    rows.union(timeless).write.parquet(f"{tmp_path}/click_events.parquet")
+    got = {r[0]: tuple(r[1:]) for r in detect_bots_sliding(spark, str(tmp_path)).selectExpr(
+        "ip", "by_rate", "by_categories", "by_gap", "unix_seconds(first_flag)").collect()}
+    start = int(ts(0).timestamp())
+    assert got == {"busy": (True, False, False, start - 570), "wide": (False, True, False, start - 540),
+                   "late": (False, False, True, start + 60), "none": (False, False, True, None)}
+
+
+def test_sliding_detector_shuffles_events_once(spark, sf0001):
+    from clickguard.plans.detection import detect_bots_sliding
+
+    # Once by slice for the events, then slices and flags by address.
+    plan = planned(spark, lambda: detect_bots_sliding(spark, sf0001))
+    assert plan.count("- Exchange hashpartitioning") == 3 and plan.count("FileScan") == 1
